@@ -54,6 +54,19 @@ def cluster(df: DataFrame, keys: Iterable[str], bucket: str = BUCKET) -> DataFra
     return df.repartition(*keys, bucket)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    A reliable checkpoint cuts the lineage (a lost executor re-reads the files
+    instead of recomputing every earlier stage) and keeps the partitioning, so
+    the later windows and aggregates on (key, bucket) need no new shuffle.
+    """
+    from doorscope.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _ordered(cols: Iterable[Column | str], descending: bool) -> list[Column]:
     out = []
     for c in cols:
@@ -97,6 +110,10 @@ def scan(
         staged = staged.withColumn(f"_sv_{name}", expr)
     for name, expr in lasts.items():
         staged = staged.withColumn(f"_lv_{name}", expr)
+    # The local scan and the bucket summary both read the clustered input. The
+    # optimizer prunes the two branches differently, so without materializing
+    # it every chained scan would recompute all earlier scans once per branch.
+    staged = materialize(cluster(staged, keys, bucket))
 
     local_w = Window.partitionBy(*keys, bucket).orderBy(*_ordered(order, descending))
     incl = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -201,26 +218,27 @@ def debounce(
 
     # Fold each segment in order. Segment 0 only exists with a seed and starts
     # from the seed time; every other segment starts with an accepted event.
+    # Whole rows travel through the fold, so no join back to the events is needed.
+    payload = [c for c in segmented.columns if c not in ("_prev_t", "_seg_start", "_seg", order, t_us)]
     init_last = (
         F.when(F.col("_seg") == 0, F.first(seed_us)).cast("long")
         if seed_us is not None
         else F.lit(None).cast("long")
     )
+    row = F.struct(F.col(order).alias("_o"), F.col(t_us).alias("_t"), *[F.col(c) for c in payload])
     grouped = segmented.groupBy(*keys, "_seg").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(t_us).alias("t")))).alias("_ev"),
-        init_last.alias("_init"),
+        F.array_sort(F.collect_list(row)).alias("_ev"), init_last.alias("_init")
     )
 
     def step(state: Column, ev: Column) -> Column:
-        gap_ev = ev["t"] - state["last"]
+        gap_ev = ev["_t"] - state["last"]
         ok = state["last"].isNull() | (gap_ev >= cooldown_us if inclusive else gap_ev > cooldown_us)
         return F.struct(
-            F.when(ok, ev["t"]).otherwise(state["last"]).alias("last"),
+            F.when(ok, ev["_t"]).otherwise(state["last"]).alias("last"),
             F.array_append(state["flags"], ok).alias("flags"),
         )
 
     folded = grouped.select(
-        *keys,
         "_ev",
         F.aggregate(
             "_ev",
@@ -228,8 +246,10 @@ def debounce(
             step,
         )["flags"].alias("_flags"),
     )
-    flags = folded.select(*keys, F.explode(F.arrays_zip("_ev", "_flags")).alias("_e")).select(
-        *keys, F.col("_e")["_ev"]["o"].alias(order), F.col("_e")["_flags"].alias("accepted")
+    exploded = folded.select(F.explode(F.arrays_zip("_ev", "_flags")).alias("_e"))
+    return exploded.select(
+        F.col("_e")["_ev"]["_o"].alias(order),
+        F.col("_e")["_ev"]["_t"].alias(t_us),
+        *[F.col("_e")["_ev"][c].alias(c) for c in payload],
+        F.col("_e")["_flags"].alias("accepted"),
     )
-    base = segmented.drop("_prev_t", "_seg_start", "_seg")
-    return base.join(flags, on=[*keys, order], how="left")
