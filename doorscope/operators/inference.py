@@ -90,3 +90,66 @@ def belief_map(features: DataFrame, bumps_cpt: DataFrame, wall_cpt: DataFrame, p
         .join(F.broadcast(walls), ["bump_cat", "ir_cat"], "left")
         .select("run_id", "seq", "p_door", *BELIEF_COLUMNS)
     )
+
+
+def motion_cpt(features: DataFrame, child: str, labels: list[str], alpha: float = 1.0) -> DataFrame:
+    """Laplace-smoothed P(child category | door) over the declared labels: 2 x K cells."""
+    counts = features.groupBy("door", child).agg(F.count(F.lit(1)).alias("count"))
+    cells = features.sparkSession.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(d).alias("door"), F.lit(c).alias(child)) for d in (False, True) for c in labels]))
+    )
+    full = cells.join(counts, ["door", child], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
+    n = F.sum("count").over(Window.partitionBy("door"))
+    return full.select("door", child, "count", ((F.col("count") + alpha) / (n + alpha * len(labels))).alias("p"))
+
+
+def _by_door(table: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Spread a per-door value into ``<name>_f`` and ``<name>_t`` columns per key combination."""
+    return table.groupBy(*keys).agg(
+        F.max(F.when(~F.col("door"), F.col(value))).alias(f"{name}_f"),
+        F.max(F.when(F.col("door"), F.col(value))).alias(f"{name}_t"),
+    )
+
+
+def belief_with_motion(
+    features: DataFrame, bumps_cpt: DataFrame, wall_cpt: DataFrame, prior: DataFrame,
+    speed_cpt: DataFrame, turn_cpt: DataFrame,
+) -> DataFrame:
+    """Door posterior and wall belief with speed and turn as further evidence of the door.
+
+    Speed and turn are children of the door node, like bumps:
+    P(door | b, ir, w, s, t) is proportional to P(door) P(b | door)
+    P(w | ir, door) P(s | door) P(t | door), and the wall belief is
+    sum over door of P(w | ir, door) P(door | b, s, t). Every table is fixed
+    by the declared domains, so each is broadcast.
+    """
+    marg = door_marginal(prior)
+    door_terms = (
+        bumps_cpt.select("door", "bump_cat", F.col("p").alias("p_b"))
+        .join(speed_cpt.select("door", "speed_cat", F.col("p").alias("p_s")), "door")
+        .join(turn_cpt.select("door", "turn_cat", F.col("p").alias("p_t")), "door")
+        .join(marg, "door")
+        .select("door", "bump_cat", "speed_cat", "turn_cat", (F.col("p_d") * F.col("p_b") * F.col("p_s") * F.col("p_t")).alias("m"))
+    )
+    motion = _by_door(door_terms, ["bump_cat", "speed_cat", "turn_cat"], "m", "m")
+    wall_rows = wall_cpt.select("ir_cat", "door", "wall_cat", F.col("p").alias("p_w"))
+    seen_wall = _by_door(wall_rows, ["ir_cat", "wall_cat"], "p_w", "w")
+    wall_by_ir = wall_rows.groupBy("ir_cat").pivot("wall_cat", WALL_LABELS).agg(
+        F.max(F.when(~F.col("door"), F.col("p_w"))).alias("f"), F.max(F.when(F.col("door"), F.col("p_w"))).alias("t")
+    )
+    scored = (
+        features.join(F.broadcast(motion), ["bump_cat", "speed_cat", "turn_cat"], "left")
+        .join(F.broadcast(seen_wall), ["ir_cat", "wall_cat"], "left")
+        .join(F.broadcast(wall_by_ir), ["ir_cat"], "left")
+    )
+    t_true = F.col("m_t") * F.col("w_t")
+    t_false = F.col("m_f") * F.col("w_f")
+    pd_t = F.try_divide(F.col("m_t"), F.col("m_t") + F.col("m_f"))
+    beliefs = [
+        (F.col(f"`{w}_t`") * pd_t + F.col(f"`{w}_f`") * (F.lit(1.0) - pd_t)).alias(c)
+        for w, c in zip(WALL_LABELS, BELIEF_COLUMNS)
+    ]
+    return scored.select(
+        "run_id", "seq", "speed_cat", "turn_cat",
+        F.try_divide(t_true, t_true + t_false).alias("p_door"), *beliefs,
+    )

@@ -61,3 +61,45 @@ def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM) -> Dat
     prev = previous(with_c, ["run_id"], ["seq"], {"_prev_c": F.col("c")})
     passed = F.col("c") > F.coalesce(F.col("_prev_c"), F.lit(0))
     return prev.select("run_id", "seq", "path_mm", passed.alias("passed"))
+
+
+# Speed categories of motion evidence, in declared order, with their upper bounds in mm/s.
+SPEED_LABELS = ["Stopped", "Slow", "Fast", "Unknown"]
+SPEED_BOUNDS_MM_S = [20.0, 150.0]
+# Turn categories of motion evidence, in declared order, with their upper bounds in degrees.
+TURN_LABELS = ["Straight", "Turning", "Sharp", "Unknown"]
+TURN_BOUNDS_DEG = [5.0, 30.0]
+
+
+def motion_features(features: DataFrame) -> DataFrame:
+    """Add speed and turn since the previous feature row of the run, and their categories.
+
+    Speed is the straight-line step over the time step (mm/s); turn is the
+    absolute heading change wrapped to [0, 180] degrees. A row without a usable
+    previous row, position, heading or positive time step gets ``Unknown``.
+    """
+    staged = cluster(features.withColumn(BUCKET, seq_bucket("seq")), ["run_id"])
+    prev = previous(
+        staged, ["run_id"], ["seq"],
+        {"_pt": F.col("time_s"), "_px": F.col("x_mm"), "_py": F.col("y_mm"), "_ph": F.col("heading_deg")},
+    )
+    dt = F.col("time_s") - F.col("_pt")
+    speed = F.when(dt > 0, F.hypot(F.col("x_mm") - F.col("_px"), F.col("y_mm") - F.col("_py")) / dt)
+    turn = F.abs(F.pmod(F.col("heading_deg") - F.col("_ph") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
+
+    def binned(v, bounds, labels):
+        v = F.when(~F.isnan(v), v)
+        return (
+            F.when(v < bounds[0], F.lit(labels[0]))
+            .when(v < bounds[1], F.lit(labels[1]))
+            .when(v.isNotNull(), F.lit(labels[2]))
+            .otherwise(F.lit(labels[3]))
+        )
+
+    return (
+        prev.withColumn("speed_mm_s", speed)
+        .withColumn("turn_deg", turn)
+        .withColumn("speed_cat", binned(F.col("speed_mm_s"), SPEED_BOUNDS_MM_S, SPEED_LABELS))
+        .withColumn("turn_cat", binned(F.col("turn_deg"), TURN_BOUNDS_DEG, TURN_LABELS))
+        .drop("_pt", "_px", "_py", "_ph", BUCKET)
+    )

@@ -17,6 +17,7 @@ from doorscope.functions.control import (
 )
 from doorscope.operators import cleaning, cpt, inference
 from doorscope.operators.features import telemetry_features as _features
+from doorscope.operators.motion import SPEED_LABELS, TURN_LABELS, motion_features
 from doorscope.operators.motion import passed_door as _passed_door
 from doorscope.session import job_dir
 from doorscope.sources import sinks
@@ -179,6 +180,19 @@ def belief_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(beliefs.schema).csv(out, header=True)
 
 
+def belief_with_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Door posterior and wall belief with the robot's speed and turn as further evidence.
+
+    Speed and heading change come from each run's odometry between consecutive
+    kept rows; their tables are learned from the same log as the others.
+    """
+    feats = motion_features(_features(_telemetry(spark, data_dir)))
+    bumps, wall, prior, _ = _model_tables(cpt.joint_counts(feats))
+    speed = inference.motion_cpt(feats, "speed_cat", SPEED_LABELS)
+    turn = inference.motion_cpt(feats, "turn_cat", TURN_LABELS)
+    return inference.belief_with_motion(feats, bumps, wall, prior, speed, turn)
+
+
 def passed_door(spark: SparkSession, data_dir: str) -> DataFrame:
     """First row at least 10 cm of travelled path beyond a door onset."""
     return _passed_door(_features(_telemetry(spark, data_dir)))
