@@ -22,7 +22,7 @@ LIMIT = 512
 #: Pre-tokens that each Python worker remembers, whole tokens included.
 MEMO = 600_000
 
-_PRE_TOKENS = regex.compile(
+PRE_TOKENS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
     rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
@@ -63,7 +63,7 @@ class TokenCounter:
         """Tokens of a text; each special token's string in it is one."""
         parts = self.special.split(text or "")
         return len(parts) - 1 + sum(
-            [sum(map(self.counts.__getitem__, _PRE_TOKENS.findall(part))) for part in parts]
+            [sum(map(self.counts.__getitem__, PRE_TOKENS.findall(part))) for part in parts]
         )
 
 
