@@ -58,17 +58,20 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def joint_counts(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def joint_counts(
+    features: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None
+) -> DataFrame:
     """Rows per (by..., door, bump_cat, ir_cat, wall_cat), every declared cell present.
 
-    Groups are those with at least one feature row; with no ``by`` there is one
-    group even when there are no rows, so every cell has ``n = 0``.
+    ``groups`` lists the groups, each once; by default they are those with at least
+    one feature row. With no ``by`` there is one group even when there are no
+    rows, so every cell has ``n = 0``.
     """
     by = list(by)
     counts = features.groupBy(*by, *CELL_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("n"))
-    if by:
+    if groups is None and by:
         groups = counts.select(*by).distinct()
-    else:
+    elif groups is None:
         groups = features.sparkSession.range(1).select()
     cells = groups.select(*by, F.inline(_domain()))
     joined = _null_safe_join(cells, counts, [*by, *CELL_COLUMNS], "left")
@@ -199,11 +202,3 @@ def learn_cpts(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def normalize_rows(cpt: DataFrame, keys: Sequence[str], p: str = "p") -> DataFrame:
-    """Add ``p_norm``: each row scaled to total 1, 0 where the row totals 0."""
-    total = F.sum(p).over(Window.partitionBy(*keys))
-    return cpt.withColumn(
-        "p_norm", F.when(total == 0, F.lit(0.0)).otherwise(F.col(p) / total)
-    )

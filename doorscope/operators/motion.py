@@ -9,12 +9,14 @@ from doorscope.operators.ordered import BUCKET, cluster, previous, scan, seq_buc
 
 # Distance travelled past a door onset before it counts as passed, in mm.
 PASSED_BEHIND_MM = 100.0
+# Steps are summed in whole units of this part of a millimetre, so sums and comparisons are exact.
+PATH_UNITS_PER_MM = 1_000_000
 # Width of a path-length bucket for the release scan, in mm (one kilometre).
-PATH_BUCKET_MM = 1_000_000.0
+PATH_BUCKET_MM = 1_000_000
 
 
 def path_length(features: DataFrame) -> DataFrame:
-    """Add ``path_mm``: running straight-line distance along consecutive positioned rows.
+    """Add ``path_units`` and ``path_mm``: running straight-line distance along consecutive positioned rows.
 
     A step counts only when a row and the previous feature row of the run both
     have x and y; rows without a position repeat the previous total (0 before any).
@@ -29,9 +31,10 @@ def path_length(features: DataFrame) -> DataFrame:
     )
     step = F.when(
         F.col("_has_pos") & F.coalesce(F.col("_pp"), F.lit(False)),
-        F.hypot(F.col("x_mm") - F.col("_px"), F.col("y_mm") - F.col("_py")),
+        F.round(F.hypot(F.col("x_mm") - F.col("_px"), F.col("y_mm") - F.col("_py")) * PATH_UNITS_PER_MM),
     ).otherwise(F.lit(0.0))
-    return scan(prev, ["run_id"], ["seq"], sums={"path_mm": step}).drop("_px", "_py", "_pp", "_has_pos")
+    summed = scan(prev, ["run_id"], ["seq"], sums={"path_units": step.cast("long")})
+    return summed.withColumn("path_mm", F.col("path_units") / PATH_UNITS_PER_MM).drop("_px", "_py", "_pp", "_has_pos")
 
 
 def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM) -> DataFrame:
@@ -42,16 +45,16 @@ def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM) -> Dat
     row. The count is a running sum over onsets and rows merged in path order
     (onsets first on ties), so it is exact and stays parallel on long runs.
     """
-    paths = path_length(features).select("run_id", "seq", "door", "path_mm", BUCKET)
+    paths = path_length(features).select("run_id", "seq", "door", "path_units", "path_mm", BUCKET)
     rows = paths.select(
-        "run_id", "seq", (F.col("path_mm") - F.lit(behind_mm)).alias("_v"),
+        "run_id", "seq", (F.col("path_units") - F.lit(round(behind_mm * PATH_UNITS_PER_MM))).alias("_v"),
         F.lit(1).alias("_rank"), F.lit(0).alias("_onset"),
     )
     onsets = paths.filter("door").select(
-        "run_id", "seq", F.col("path_mm").alias("_v"), F.lit(0).alias("_rank"), F.lit(1).alias("_onset"),
+        "run_id", "seq", F.col("path_units").alias("_v"), F.lit(0).alias("_rank"), F.lit(1).alias("_onset"),
     )
     merged = rows.unionByName(onsets).withColumn(
-        "_pb", F.floor(F.col("_v") / F.lit(PATH_BUCKET_MM)).cast("long")
+        "_pb", F.floor(F.col("_v") / F.lit(PATH_BUCKET_MM * PATH_UNITS_PER_MM)).cast("long")
     )
     counted = scan(
         cluster(merged, ["run_id"], "_pb"), ["run_id"], ["_v", "_rank", "seq"],

@@ -26,10 +26,11 @@ def ingest_telemetry_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the rows as a table partitioned by file (a new upload of a path
     replaces its rows) and quarantines rejected files with the reason.
     """
-    rows, rejected = logs.parse_logs(_log_lines(spark, data_dir))
+    lines = _log_lines(spark, data_dir)
+    rows, rejected = logs.parse_logs(lines)
     base = job_dir(spark, "ingest_telemetry_logs", fresh=False)
-    logs.write_parsed_logs(rows, rejected, f"{base}/table", f"{base}/quarantine")
-    written = spark.read.parquet(f"{base}/table")
+    logs.write_parsed_logs(rows, rejected, lines, f"{base}/table", f"{base}/quarantine")
+    written = logs.read_parsed_logs(spark, f"{base}/table")
     current = rows.select("path").distinct()
     return written.join(current, "path", "left_semi").select(*logs.PARSED_COLUMNS)
 

@@ -109,26 +109,29 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _features_with_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feats = _features(_telemetry(spark, data_dir))
-    runs = distinct_runs(load(spark, data_dir, "runs"))
-    return feats, runs
+def _cpts_by_run_property(spark: SparkSession, data_dir: str, runs: DataFrame, name: str, how: str) -> DataFrame:
+    """One model per value of a column of ``runs`` (run_id, ``name``), for every value with a telemetry row.
+
+    Values whose rows are all unusable keep their group, with nothing counted.
+    """
+    feats = _features(_telemetry(spark, data_dir)).join(runs, "run_id", how)
+    logged = load(spark, data_dir, "telemetry").select("run_id").distinct()
+    groups = logged.join(runs, "run_id", how).select(name).distinct()
+    return cpt.learn_cpts(cpt.joint_counts(feats, [name], groups), [name])
 
 
 def cpts_by_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per floor surface (trimmed, lower case; null or blank is its own group)."""
-    feats, runs = _features_with_runs(spark, data_dir)
+    runs = distinct_runs(load(spark, data_dir, "runs"))
     surface = F.lower(F.trim(F.col("surface")))
     run_surface = runs.select("run_id", F.when(surface != "", surface).alias("surface"))
-    grouped = feats.join(run_surface, "run_id", "left")
-    return cpt.learn_cpts(cpt.joint_counts(grouped, ["surface"]), ["surface"])
+    return _cpts_by_run_property(spark, data_dir, run_surface, "surface", "left")
 
 
 def cpts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per robot, from the rows of its runs."""
-    feats, runs = _features_with_runs(spark, data_dir)
-    grouped = feats.join(runs.select("run_id", "device_id"), "run_id", "inner")
-    return cpt.learn_cpts(cpt.joint_counts(grouped, ["device_id"]), ["device_id"])
+    runs = distinct_runs(load(spark, data_dir, "runs")).select("run_id", "device_id")
+    return _cpts_by_run_property(spark, data_dir, runs, "device_id", "inner")
 
 
 def door_cpt_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ work recomputed from durable storage.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,9 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` or the SparkContext's
     checkpoint folder, and is also registered for ``DataFrame.checkpoint``.
-    Only a local-mode session (one machine, no cluster) without either gets a
-    fresh folder of its own; on a cluster a missing setting is an error, since
-    a machine-local folder would not survive the loss of an executor.
+    A session without either is an error: a folder chosen here could be local to
+    one machine and would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
@@ -39,12 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path and current.isDefined():
         path = current.get()
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "No shared checkpoint folder: set spark.checkpoint.dir on the session"
-            )
-        path = tempfile.mkdtemp(prefix="doorscope-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        raise RuntimeError("No shared checkpoint folder: set spark.checkpoint.dir when the session is built")
     if not current.isDefined():
         sc.setCheckpointDir(path)
     return str(path).rstrip("/")

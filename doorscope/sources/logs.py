@@ -15,7 +15,7 @@ so files of any number and size are parsed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorscope.operators.ordered import BUCKET, cluster, scan, seq_bucket
@@ -148,18 +148,26 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_parsed_logs(rows: DataFrame, rejected: DataFrame, table_path: str, quarantine_path: str) -> None:
+def write_parsed_logs(
+    rows: DataFrame, rejected: DataFrame, uploads: DataFrame, table_path: str, quarantine_path: str
+) -> None:
     """Write parsed rows partitioned by file and quarantine rejected uploads.
 
     Dynamic partition overwrite replaces only the files present in this batch,
     so a new upload of a path replaces its earlier rows and rerunning the same
-    input leaves the table unchanged.
+    input leaves the table unchanged. ``uploads`` has the paths of all uploads in
+    the batch. A path that is absent from one of the tables now gets a single row
+    without a path there, in place of what an earlier upload left.
     """
-    spark = rows.sparkSession
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.withColumn("file", F.col("path")).write.mode("overwrite").partitionBy("file").parquet(table_path)
-        rejected.withColumn("file", F.col("path")).write.mode("overwrite").partitionBy("file").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+    everything = uploads.select("path").distinct()
+    for df, path in ((rows, table_path), (rejected, quarantine_path)):
+        gone = everything.join(df.select("path"), "path", "left_anti").select(
+            F.lit(None).cast("string").alias("path"), F.col("path").alias("file")
+        )
+        marked = df.withColumn("file", F.col("path")).unionByName(gone, allowMissingColumns=True)
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
+
+
+def read_parsed_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a table written by ``write_parsed_logs``."""
+    return spark.read.parquet(path).where(F.col("path").isNotNull()).drop("file")

@@ -110,7 +110,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def write_by_date(df: DataFrame, path: str, ts: str = "ts") -> str:
     """Write Parquet partitioned by the UTC date of ``ts`` (column ``ts_date``)."""
-    df.withColumn("ts_date", F.to_date(F.col(ts))).write.mode("error").partitionBy("ts_date").parquet(path)
+    dated = df.withColumn("ts_date", utc_date(ts))
+    # Each date's rows go to a few tasks, so no task opens a file for every date.
+    spread = F.pmod(F.unix_micros(ts), F.lit(16))
+    dated.repartition("ts_date", spread).write.mode("error").partitionBy("ts_date").parquet(path)
     return path

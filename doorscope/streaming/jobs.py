@@ -19,6 +19,7 @@ from doorscope.functions.ir import channel, ir_to_distance, is_ir_sample, mean_r
 from doorscope.functions.pose import default_pose
 from doorscope.operators.signals import second_reading
 from doorscope.schemas import SIGNALS_SCHEMA
+from doorscope.sources.sinks import utc_date
 from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
 
@@ -54,7 +55,7 @@ def ingest_signals(spark: SparkSession, source_dir: str, sink: str, checkpoint:
     come in one micro-batch or several.
     """
     stream = read_signals(spark, source_dir, files_per_batch).filter(F.col("kind") != stateful.END_KIND)
-    distinct = stream.dropDuplicatesWithinWatermark(KEY).withColumn("ts_date", F.to_date("ts"))
+    distinct = stream.dropDuplicatesWithinWatermark(KEY).withColumn("ts_date", utc_date("ts"))
     _run_to_end(distinct, sink, checkpoint, ["ts_date"])
     return spark.read.schema(SIGNALS_SCHEMA).parquet(sink).select(*SIGNALS_SCHEMA.fieldNames())
 

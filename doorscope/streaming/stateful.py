@@ -249,6 +249,9 @@ def replay_function(make: Callable[[object], Machine], columns: list[str]):
     """The ``applyInPandasWithState`` function driving one machine per run.
 
     State is stored as plain data, so restoring it needs no importable classes.
+    An end row closes its run. A closed run leaves a marker until the watermark
+    has passed its end, so repeats that come later do not open it again; what
+    comes later still is dropped by the watermark.
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -256,14 +259,18 @@ def replay_function(make: Callable[[object], Machine], columns: list[str]):
         machine = make(run_id)
         if state.exists:
             data, buffer, applied = pickle.loads(state.get[0])
+            if data is None:
+                if state.hasTimedOut:
+                    state.remove()
+                return
             _load(machine, data)
         else:
             buffer, applied = [], -1
-        ended = False
+        ended, end = False, 0
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 if row["kind"] == END_KIND:
-                    ended = True
+                    ended, end = True, row["_t"] // 1000
                 else:
                     buffer.append(row)
         watermark = state.getCurrentWatermarkMs() * 1000
@@ -277,7 +284,8 @@ def replay_function(make: Callable[[object], Machine], columns: list[str]):
             out.extend(machine.step(row))
         if ended:
             out.extend(machine.finish())
-            state.remove()
+            state.update((pickle.dumps((None, [], applied)),))
+            state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs()) + 1)
         else:
             out.extend(machine.flush(watermark))
             seen = {}
