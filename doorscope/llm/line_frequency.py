@@ -7,8 +7,9 @@ are removed, and a document that is little but such lines is rejected, as is
 one that fails the length and repetition rules on its own text.
 
 Copies of one document say nothing about boilerplate, so documents count as
-distinct by a signature of their wording (the smallest hash among their
-windows of eight words), which copies and near copies share.
+distinct by signatures of their wording (the smallest and the largest hash among
+their windows of eight words), which copies and near copies share. Should a line
+itself hold one of the two in many documents, the other still tells them apart.
 
 Everything is DataFrame code. Texts are read once for the profile; the counts
 shuffle only hashes.
@@ -129,18 +130,25 @@ def profile(docs: DataFrame) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         F.coalesce(_repeated_words(F.col("pairs")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("hashes")).alias("signature"),
+        F.array(
+            F.coalesce(F.array_min("windows"), F.xxhash64("hashes")),
+            F.coalesce(F.array_max("windows"), F.xxhash64("hashes")),
+        ).alias("signatures"),
         "lines",
     )
 
 
 def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(host, line hash) of the lines that more distinct documents of the host share than allowed."""
-    seen = profiles.select(_HOST, "signature", F.explode(F.array_distinct("lines.h")).alias("h"))
-    by_document = seen.groupBy(_HOST, "h", "signature").agg(F.count("*").alias("copies"))
-    counted = by_document.groupBy(_HOST, "h").agg(
+    seen = profiles.select(_HOST, "signatures", F.explode(F.array_distinct("lines.h")).alias("h"))
+    seen = seen.select(_HOST, "h", F.posexplode("signatures").alias("kind", "signature"))
+    by_document = seen.groupBy(_HOST, "h", "kind", "signature").agg(F.count("*").alias("copies"))
+    by_kind = by_document.groupBy(_HOST, "h", "kind").agg(
         F.count("*").alias("documents"), F.sum("copies").alias("rows")
     )
+    counted = by_kind.groupBy(_HOST, "h").agg(
+        F.max("documents").alias("documents"), F.max("rows").alias("rows")
+    )
     return counted.where(
         (F.col("documents") > max_documents)
         & (F.col("documents") >= MIN_DISTINCT_SHARE * F.col("rows"))
@@ -176,7 +184,7 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     gone = F.coalesce("n_removed_words", F.lit(0))
     depleted = (gone > 0) & (F.col("n_words") - gone < MIN_KEPT_SHARE * F.col("n_words"))
     return (
-        profiles.drop("lines", "signature")
+        profiles.drop("lines", "signatures")
         .join(removed, "_row", "left")
         .withColumn("n_removed_words", gone.cast("long"))
         .withColumn("base_failed", failed)

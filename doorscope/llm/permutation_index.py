@@ -94,13 +94,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     spark = vectors.sparkSession
     clean = usable(vectors)
     sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    width = len(sample[0]["embedding"]) if sample else 0
+    if not sample:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width = len(sample[0]["embedding"])
     clean = clean.where(F.size("embedding") == width)
     size, top = clean.agg(
         F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     ).first()
     top_norm = float(top or 0) ** 0.5
-    pivots = np.array([r["embedding"] for r in sample if len(r["embedding"]) == width]).reshape(-1, width)
+    pivots = np.array([r["embedding"] for r in sample if len(r["embedding"]) == width])
     norms = (pivots**2).sum(axis=1)
     shared = spark.sparkContext.broadcast(
         np.column_stack([pivots, np.sqrt(np.maximum(top_norm**2 - norms, 0))])

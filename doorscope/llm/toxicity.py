@@ -183,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
         return pd.Series([by_half.value[h](t) for t, h in zip(texts, halves, strict=True)])
 
     data = rows.select("toxic", "half", measured("text", "half").alias("x"), "doc_id").orderBy("doc_id").toPandas()
-    x = np.array(data["x"].tolist()).reshape(len(data), -1)
+    x = np.array(data["x"].tolist(), dtype=float)
     return ToxicityModel(learned(0, 1), x, data["toxic"].to_numpy(float), data["half"].to_numpy())
 
 
