@@ -80,6 +80,23 @@ def best_fit(lengths: np.ndarray, row_length: int) -> list[list[int]]:
     return rows
 
 
+class IdEncoder:
+    """Token ids of texts as 16-bit integers; each Python worker remembers frequent words for all its tasks."""
+
+    def __init__(self, model: BpeModel) -> None:
+        self.__setstate__({"model": model})
+
+    def __getstate__(self) -> dict:
+        return {"model": self.model}
+
+    def __setstate__(self, state: dict) -> None:
+        self.model = state["model"]
+        self.known = Memo(lambda word: np.array(self.model.encode_word(word), "<u2").tobytes(), MEMO)
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, PRE_TOKENS.findall(text or ""))), "<u2")
+
+
 def _matrices(pool: list[tuple[int, int, np.ndarray]], row_length: int, pad: int) -> Iterator[pd.DataFrame]:
     """``pool``: (doc_id, position of the piece in its document, ids)."""
     rows = best_fit(np.array([len(p[2]) for p in pool], np.int64), row_length) if pool else []
@@ -120,15 +137,14 @@ def pack(docs: DataFrame, path: str, row_length: int = ROW_LENGTH) -> DataFrame:
     pad = max(model.special.values(), default=0)
     if model.size > 1 << 16:
         raise ValueError("The tokenizer has more ids than 16 bits can tell apart")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(IdEncoder(model))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = shared.value.encode_word
-        known = Memo(lambda word: np.array(encode(word), "<u2").tobytes(), MEMO)
+        encode = shared.value
         pool, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.frombuffer(b"".join(map(known.__getitem__, PRE_TOKENS.findall(text or ""))), "<u2")
+                ids = encode(text)
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 pool += [(doc_id, i, ids[i : i + row_length]) for i in range(0, len(ids), row_length)]
                 size += len(ids)
