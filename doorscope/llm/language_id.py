@@ -149,13 +149,15 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ByteGru | None
     The sample is the documents with the smallest hashes of their ids. Without
     labelled text there is no model.
     """
-    place = F.pmod(F.xxhash64("doc_id", "turn"), F.greatest(F.length("text") - TRAIN_WINDOW, F.lit(1))) + 1
+    room = F.greatest(F.length("text") - TRAIN_WINDOW, F.lit(1))
+    places = [(F.pmod(F.xxhash64("doc_id", F.lit(turn)), room) + 1).cast("int") for turn in (1, 2)]
+    # Only the windows are sorted and sent, never whole texts.
     rows = (
         labelled.where("lang is not null and length(text) > 0")
+        .select("doc_id", "lang", F.array(*[F.substring("text", p, F.lit(TRAIN_WINDOW)) for p in places]).alias("parts"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
-        .withColumn("turn", F.explode(F.array(F.lit(1), F.lit(2))))
-        .select("lang", F.substring("text", place.cast("int"), F.lit(TRAIN_WINDOW)).alias("part"))
+        .select("lang", F.explode("parts").alias("part"))
         .collect()
     )
     if not rows:
