@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from doorscope.llm.common import SPACE, document_key, read_documents, stored, words
 
 WINDOW = 8
-#: More distinct documents than this on one host make a line boilerplate ...
+#: More distinct documents than this on one host make a line boilerplate.
 MAX_DOCUMENTS = 20
-#: ... if they are at least this share of all documents with the line (else it spreads by copying).
-MIN_DISTINCT_SHARE = 0.25
 #: A document that keeps less than this share of its words is depleted.
 MIN_KEPT_SHARE = 0.2
 MIN_WORDS = 20
@@ -142,17 +140,9 @@ def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> D
     """(host, line hash) of the lines that more distinct documents of the host share than allowed."""
     seen = profiles.select(_HOST, "signatures", F.explode(F.array_distinct("lines.h")).alias("h"))
     seen = seen.select(_HOST, "h", F.posexplode("signatures").alias("kind", "signature"))
-    by_document = seen.groupBy(_HOST, "h", "kind", "signature").agg(F.count("*").alias("copies"))
-    by_kind = by_document.groupBy(_HOST, "h", "kind").agg(
-        F.count("*").alias("documents"), F.sum("copies").alias("rows")
-    )
-    counted = by_kind.groupBy(_HOST, "h").agg(
-        F.max("documents").alias("documents"), F.max("rows").alias("rows")
-    )
-    return counted.where(
-        (F.col("documents") > max_documents)
-        & (F.col("documents") >= MIN_DISTINCT_SHARE * F.col("rows"))
-    ).select(F.col(_HOST).alias("_frequent_host"), F.col("h").alias("_frequent"))
+    by_kind = seen.distinct().groupBy(_HOST, "h", "kind").agg(F.count("*").alias("documents"))
+    counted = by_kind.groupBy(_HOST, "h").agg(F.max("documents").alias("documents"))
+    return counted.where(F.col("documents") > max_documents).select(F.col(_HOST).alias("_frequent_host"), F.col("h").alias("_frequent"))
 
 
 def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:

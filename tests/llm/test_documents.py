@@ -78,6 +78,20 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert kept == {i: own[i] for i in range(30)} | {100 + i: rows[30][1] for i in range(30)}
 
 
+def _own_words(name, n):
+    return " ".join(f"{name}x{j}" for j in range(n))
+
+
+def test_a_copied_page_does_not_shield_a_notice(spark):
+    """Made-up pages: 30 with a notice, one of them copied 200 times."""
+    notice = "all rights reserved by the owner of this made up site"
+    own = [_own_words(f"w{i}", 40) for i in range(30)]
+    rows = [(i, f"{own[min(i, 29)]}\n{notice}", "a") for i in range(230)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in line_frequency.clean(docs).collect()}
+    assert kept == {i: own[min(i, 29)] for i in range(230)}
+
+
 def test_repeated_windows(spark):
     text = " ".join([*map(str, range(20)), *map(str, range(3, 13)), "end"])
     docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
