@@ -6,10 +6,11 @@ distinct documents behind each (host, line) are counted, lines above the limit
 are removed, and a document that is little but such lines is rejected, as is
 one that fails the length and repetition rules on its own text.
 
-Copies of one document say nothing about boilerplate, so documents count as
-distinct by signatures of their wording (the smallest and the largest hash among
-their windows of eight words), which copies and near copies share. Should a line
-itself hold one of the two in many documents, the other still tells them apart.
+Copies of one document say nothing about boilerplate, so a document counts by
+its own wording: the lines that neither are shared by many rows nor resemble such
+a line. Pages around one template differ there, however little it is. A near copy
+with some words changed has no such line, as its changed lines still resemble the
+original's; it and exact copies count by the rarest of their shared lines.
 
 Everything is DataFrame code. Texts are read once for the profile; the counts
 shuffle only hashes.
@@ -25,6 +26,8 @@ from doorscope.llm.common import SPACE, document_key, read_documents, stored, wo
 WINDOW = 8
 #: More distinct documents than this on one host make a line boilerplate.
 MAX_DOCUMENTS = 20
+#: Lines resemble each other if they share one of so many sampled word triples (pairs in lines under SHORT words).
+SAMPLED, SHORT = 4, 8
 #: A document that keeps less than this share of its words is depleted.
 MIN_KEPT_SHARE = 0.2
 MIN_WORDS = 20
@@ -70,8 +73,21 @@ def _normal_lines(text: Column) -> Column:
     return F.transform(F.split(plain, "\n"), F.trim)
 
 
+def _sample(parts: Column) -> Column:
+    """The smallest hashes of a line's word triples or pairs, different for each host."""
+    long = F.size(parts) >= SHORT
+    last = F.greatest(F.size(parts) - F.when(long, 3).otherwise(2), F.lit(0))
+    hashes = F.transform(
+        F.sequence(F.lit(0), last),
+        lambda i: F.xxhash64(
+            _HOST, F.get(parts, i), F.get(parts, i + 1), F.when(long, F.get(parts, i + 2))
+        ),
+    )
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SAMPLED)
+
+
 def profile(docs: DataFrame) -> DataFrame:
-    """One row per document: its own measures, its signature and its hashed lines with their words."""
+    """One row per document: its own measures and its hashed lines with their words and samples."""
     texts = docs.select(
         document_key(docs).alias(_KEY),
         docs["doc_id"].alias("doc_id"),
@@ -88,15 +104,16 @@ def profile(docs: DataFrame) -> DataFrame:
         (
             F.length(_TEXT) - F.length(F.regexp_replace(F.col(_TEXT), "[#*$%&|<>]", ""))
         ).cast("long").alias("n_symbols"),
-        F.filter(
+        F.transform(
             F.transform(
-                _normal_lines(F.col(_TEXT)),
-                lambda x: F.struct(
-                    F.xxhash64(x).alias("h"),
-                    F.when(x == "", 0).otherwise(F.size(F.split(x, " "))).alias("n"),
-                ),
+                F.filter(_normal_lines(F.col(_TEXT)), lambda x: x != ""),
+                lambda x: F.struct(x.alias("line"), F.split(x, " ").alias("parts")),
+            ),
+            lambda x: F.struct(
+                F.xxhash64(x["line"]).alias("h"),
+                F.size(x["parts"]).alias("n"),
+                _sample(x["parts"]).alias("sample"),
             ),
-            lambda x: x["n"] > 0,
         ).alias("lines"),
     ).select(
         _KEY,
@@ -128,21 +145,49 @@ def profile(docs: DataFrame) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         F.coalesce(_repeated_words(F.col("pairs")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array(
-            F.coalesce(F.array_min("windows"), F.xxhash64("hashes")),
-            F.coalesce(F.array_max("windows"), F.xxhash64("hashes")),
-        ).alias("signatures"),
         "lines",
     )
 
 
 def frequent_lines(profiles: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(host, line hash) of the lines that more distinct documents of the host share than allowed."""
-    seen = profiles.select(_HOST, "signatures", F.explode(F.array_distinct("lines.h")).alias("h"))
-    seen = seen.select(_HOST, "h", F.posexplode("signatures").alias("kind", "signature"))
-    by_kind = seen.distinct().groupBy(_HOST, "h", "kind").agg(F.count("*").alias("documents"))
-    counted = by_kind.groupBy(_HOST, "h").agg(F.max("documents").alias("documents"))
-    return counted.where(F.col("documents") > max_documents).select(F.col(_HOST).alias("_frequent_host"), F.col("h").alias("_frequent"))
+    """Keys (see ``_lines``) of the lines that more distinct documents of a host share than allowed."""
+    lines = _lines(profiles, F.array_distinct("lines"))
+    shared = stored(
+        lines.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > max_documents),
+        "shared_lines",
+    )
+    held = stored(lines.join(shared, "key").select("_row", "key", "rows", "sample"), "held_lines")
+    samples = stored(held.select(F.explode("sample").alias("part")).distinct(), "shared_samples")
+    known = (
+        lines.select("_row", F.explode("sample").alias("part"))
+        .join(samples, "part")
+        .groupBy("_row")
+        .agg(F.collect_set("part").alias("known"))
+    )
+    rarest = held.groupBy("_row").agg(F.min(F.struct("rows", "key"))["key"].alias("rarest"))
+    own = F.filter("lines", lambda x: ~F.arrays_overlap(x["sample"], F.col("known")))
+    told_apart = (
+        profiles.select("_row", "lines")
+        .join(rarest, "_row")
+        .join(known, "_row")
+        .select("_row", F.coalesce(F.array_min(own["h"]), "rarest").alias("document"))
+    )
+    return (
+        held.select("_row", "key")
+        .join(told_apart, "_row")
+        .select("key", "document")
+        .distinct()
+        .groupBy("key")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents)
+        .select("key")
+    )
+
+
+def _lines(profiles: DataFrame, lines: Column) -> DataFrame:
+    """One row per line, with ``key``, the hash of its host and wording."""
+    each = profiles.select("_row", _HOST, F.explode(lines).alias("line"))
+    return each.select("_row", F.xxhash64(_HOST, "line.h").alias("key"), "line.*")
 
 
 def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -156,15 +201,9 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     profiles = stored(
         profile(docs).withColumn("_row", F.monotonically_increasing_id()), "line_profiles"
     )
-    lines = profiles.select("_row", _HOST, F.explode("lines").alias("line")).select(
-        "_row", _HOST, F.col("line.h").alias("h"), F.col("line.n").alias("n")
-    )
-    frequent = frequent_lines(profiles, max_documents)
     removed = (
-        lines.join(
-            frequent,
-            (F.col("h") == F.col("_frequent")) & F.col(_HOST).eqNullSafe(F.col("_frequent_host")),
-        )
+        _lines(profiles, F.col("lines"))
+        .join(frequent_lines(profiles, max_documents), "key")
         .groupBy("_row")
         .agg(F.sum("n").alias("n_removed_words"), F.collect_set("h").alias("removed"))
     )
@@ -174,7 +213,7 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     gone = F.coalesce("n_removed_words", F.lit(0))
     depleted = (gone > 0) & (F.col("n_words") - gone < MIN_KEPT_SHARE * F.col("n_words"))
     return (
-        profiles.drop("lines", "signatures")
+        profiles.drop("lines")
         .join(removed, "_row", "left")
         .withColumn("n_removed_words", gone.cast("long"))
         .withColumn("base_failed", failed)

@@ -92,6 +92,29 @@ def test_a_copied_page_does_not_shield_a_notice(spark):
     assert kept == {i: own[min(i, 29)] for i in range(230)}
 
 
+@pytest.mark.parametrize("shared", [1, 5])
+def test_pages_that_are_mostly_template_are_rejected(spark, shared):
+    """Made-up pages: 20 words of their own beside 200 shared ones, in one line or in several."""
+    template = "\n".join(_own_words(f"t{k}", 200 // shared) for k in range(shared))
+    rows = [(i, f"{_own_words(f'w{i}', 20)}\n{template}", "a") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = line_frequency.assess(docs).collect()
+    assert {(r["kept"], r["n_removed_words"]) for r in out} == {(False, 200)}
+
+
+def test_near_copies_stay(spark):
+    """A made-up article in 300 copies, each with three words changed."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(300):
+        lines = [_own_words(f"t{k}", 6 + 5 * k).split() for k in range(6)]
+        for n, k in enumerate(rng.integers(0, 6, 3)):
+            lines[k][rng.integers(len(lines[k]))] = f"changed{i}x{n}"
+        rows.append((i, "\n".join(map(" ".join, lines)), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in line_frequency.clean(docs).collect()} == {r[0]: r[1] for r in rows}
+
+
 def test_repeated_windows(spark):
     text = " ".join([*map(str, range(20)), *map(str, range(3, 13)), "end"])
     docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
