@@ -8,14 +8,15 @@ The index is split into blocks of vectors. Each block holds an inverted file:
 for every pivot, the place that each of the block's vectors gives it (0 beyond
 the listed ones). A query adds up the files of its own nearest pivots only. A
 fixed share of every block is compared exactly, so recall doesn't fall as the
-table grows.
+table grows. Equal vectors are indexed once, with the smallest of their ids, so
+that many copies of one don't take the places of others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,6 +38,29 @@ def usable(vectors: DataFrame) -> DataFrame:
     return row.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
+def distinct(vectors: DataFrame, neighbours: int, parts: int) -> DataFrame:
+    """Rows (vec_id, vec_ids, embedding): each different vector with its smallest ids, and the first of them.
+
+    No id is listed more than ``neighbours`` times, and twice as many ids are
+    listed, so enough are left without a query's own. Large groups are cut down
+    in ``parts`` parts first.
+    """
+
+    def smallest(ids: str) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list(ids))), 1, 2 * neighbours).alias("vec_ids")
+
+    repeats = F.least(F.count("*"), F.lit(neighbours)).cast("int")
+    rows = (
+        vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+        .repartition("embedding", "part")
+        .groupBy("embedding", "part", "vec_id")
+        .agg(repeats.alias("n"))
+    )
+    ids = F.array_repeat("vec_id", F.col("n")).alias("ids")
+    cut = rows.select("embedding", "part", ids).groupBy("embedding", "part").agg(smallest("ids"))
+    return cut.groupBy("embedding").agg(smallest("vec_ids")).withColumn("vec_id", F.get("vec_ids", F.lit(0)))
+
+
 def orders(vectors: np.ndarray, pivots: np.ndarray, top_norm: float) -> np.ndarray:
     """Each vector's listed pivots, nearest first.
 
@@ -52,9 +76,9 @@ def orders(vectors: np.ndarray, pivots: np.ndarray, top_norm: float) -> np.ndarr
 def search_block(
     queries: pd.DataFrame, vectors: pd.DataFrame, pivots: np.ndarray, top_norm: float, neighbours: int
 ) -> pd.DataFrame:
-    """Each query's nearest vectors of one block."""
+    """Each query's nearest vectors of one block of different vectors (see ``distinct``)."""
     vectors = vectors.sort_values("vec_id", kind="stable")
-    ids, data = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"].to_numpy())
+    ids, data = vectors["vec_ids"].to_list(), np.stack(vectors["embedding"].to_numpy())
     wanted = np.stack(queries["embedding"].to_numpy())
     order = orders(data, pivots, top_norm)
     listed, n = order.shape[1], len(data)
@@ -75,10 +99,14 @@ def search_block(
             best = np.sort(np.argpartition(-rank, candidates - 1)[:candidates])
         else:
             best = np.arange(n)
-        best = best[ids[best] != query_id]
         score = (data[best] * query).sum(axis=1)
-        first = np.argsort(-score, kind="stable")[:neighbours]
-        found.append((np.full(len(first), query_id), ids[best][first], score[first]))
+        first = np.argsort(-score, kind="stable")[: neighbours + 1]  # one may have the query's id alone
+        groups = [ids[i] for i in best[first]]
+        near_ids, near_scores = np.concatenate(groups), np.repeat(score[first], [len(g) for g in groups])
+        others = near_ids != query_id
+        near_ids, near_scores = near_ids[others], near_scores[others]
+        top = np.lexsort((near_ids, -near_scores))[:neighbours]
+        found.append((np.full(len(top), query_id), near_ids[top], near_scores[top]))
     query_ids, vec_ids, scores = map(np.concatenate, zip(*found, strict=True))
     return pd.DataFrame({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
 
@@ -109,6 +137,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     )
     asked = usable(queries).where(F.size("embedding") == width)
     blocks = max(1, -(-size // BLOCK_VECTORS))
+    different = distinct(clean, neighbours, blocks)
     query_blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
@@ -124,7 +153,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     pairs = (
         dealt(asked, "q", query_blocks, "v", blocks)
         .groupBy("q", "v")
-        .cogroup(dealt(clean, "v", blocks, "q", query_blocks).groupBy("q", "v"))
+        .cogroup(dealt(different, "v", blocks, "q", query_blocks).groupBy("q", "v"))
         .applyInPandas(search, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

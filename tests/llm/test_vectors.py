@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from doorscope.llm import permutation_index
 
@@ -28,3 +29,27 @@ def test_odd_vectors_and_ties(spark):
     out = permutation_index.nearest(vectors, vectors.where("vec_id in (2, 40, 41)")).orderBy("rank").collect()
     assert [r["vec_id"] for r in out] == [45, 1, *range(3, 21)]
     assert permutation_index.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_recall_beside_many_copies(spark):
+    """Made-up vectors, a third of them equal; the queries' neighbours are little nearer than the copies."""
+    rng = np.random.default_rng(4)
+
+    def directions(n):
+        x = rng.normal(size=(n, 32))
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    data, asked = directions(9000), list(range(2, 302, 30))
+    data[::3] = data[0]
+    data[asked] = data[0] + directions(10)
+    data[1:600:3] = np.repeat(data[asked] / np.linalg.norm(data[asked], axis=1, keepdims=True), 20, axis=0) + 0.95 * directions(200)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<double>")
+    out = permutation_index.nearest(vectors, vectors.where(F.col("vec_id").isin(asked))).toPandas()
+    hits = []
+    for query in asked:
+        score = data @ data[query]
+        score[query] = -np.inf
+        best = np.argsort(-score, kind="stable")[:20]
+        hits.append(len(set(best) & set(out["vec_id"][out["query_id"] == query])) / 20)
+    assert np.mean(hits) >= 0.95
