@@ -115,22 +115,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     """(query_id, rank, vec_id, score): each query's nearest vectors, ties to the smaller vec_id.
 
     Both tables have vec_id and embedding. Unusable vectors (see ``usable``)
-    take no part, nor do those of another length than the pivots; vectors with
+    take no part, nor do those of another length than most; vectors with
     the query's own vec_id are not its neighbours. Without usable vectors the
     result is empty.
     """
     spark = vectors.sparkSession
     clean = usable(vectors)
-    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    if not sample:
+    lengths = clean.groupBy(F.size("embedding").alias("width")).count()
+    usual = lengths.orderBy(F.desc("count"), "width").first()
+    if not usual:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(sample[0]["embedding"])
+    width = usual["width"]
     clean = clean.where(F.size("embedding") == width)
+    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     size, top = clean.agg(
         F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     ).first()
     top_norm = float(top or 0) ** 0.5
-    pivots = np.array([r["embedding"] for r in sample if len(r["embedding"]) == width])
+    pivots = np.array([r["embedding"] for r in sample])
     norms = (pivots**2).sum(axis=1)
     shared = spark.sparkContext.broadcast(
         np.column_stack([pivots, np.sqrt(np.maximum(top_norm**2 - norms, 0))])

@@ -53,3 +53,11 @@ def test_recall_beside_many_copies(spark):
         best = np.argsort(-score, kind="stable")[:20]
         hits.append(len(set(best) & set(out["vec_id"][out["query_id"] == query])) / 20)
     assert np.mean(hits) >= 0.95
+
+
+def test_one_vector_of_another_length(spark):
+    """Made-up vectors; the one with the smallest hash of its id is too long."""
+    odd = spark.range(1000).orderBy(F.xxhash64("id")).first()["id"]
+    rows = [(i, [1.0, float(i)]) for i in range(1, 30) if i != odd] + [(odd, [1.0, 2.0, 3.0])]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    assert permutation_index.nearest(vectors, vectors.where(F.col("vec_id") != odd).limit(1)).count() == 20
