@@ -70,7 +70,7 @@ def _repeated_words(pairs: Column) -> Column:
 def _normal_lines(text: Column) -> Column:
     """Lines in lower case, trimmed, with single spaces."""
     plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\t\\x0B\\f\\r]+", " "))
-    return F.transform(F.split(plain, "\n"), F.trim)
+    return F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
 
 
 def _sample(parts: Column) -> Column:
