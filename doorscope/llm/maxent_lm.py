@@ -1,15 +1,18 @@
 """Language-model scores of documents from a hashed maximum-entropy model.
 
 The next word depends on the two words before it, through weights for the last
-word, for the one before that (skipping one), and for the hashed pair. The
-softmax is factored: first the word's class, then its place within the class.
-Frequent words have classes, formed by what stands around them; all other words
-share a last class, within which they keep their relative frequencies.
-
-Counts cover all training documents. Each task updates the weights by gradient
-steps over its part of the documents, and the tasks' weights are averaged, each
-row by how often a task has seen it. Words outside the broadcast dictionary get
-their counts by a join on the word's hash.
+word, for the one before that (skipping one), and for the pair. The softmax is
+factored: first the word's class, then its place within the class. The most
+frequent words have classes formed by what stands around them, and their places
+depend on the context too. All other words have classes by their ending, within
+which they keep their relative frequencies.
+
+Every word of the corpus has weights as a context. Words and pairs are hashed to
+rows of a table whose size follows from the number of tokens; the most frequent
+words have rows of their own. Counts cover all training documents. Each task
+updates the weights by gradient steps over its part of the documents, and the
+tasks' weights are averaged, each row by how often a task has seen it. Words
+outside the broadcast dictionary get their counts by a join on the word's hash.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,16 +32,23 @@ from doorscope.llm.common import read_documents, stored
 
 #: Words whose counts go to every task; at most so many, the most frequent.
 DICTIONARY_WORDS = 200_000
-#: Classes of frequent words and words in each; one more class has all others.
-CLASSES, PLACES = 32, 32
-PAIR_ROWS = 4096
+#: Classes of frequent words, words in each, and classes by ending for all other words.
+CLASSES, PLACES, ENDINGS = 32, 32, 32
+#: Bits of the numbers by which words outside the dictionary are told apart as contexts.
+RARE_BITS = 24
+#: Rows of context weights as a power of 2: at least, and at most (64 MB, which every task can hold).
+LEAST_ROWS, MOST_ROWS = 12, 18
 SKETCH = 64
 BATCH_TOKENS, RATE, SMOOTH = 8192, 1.0, 10.0
-#: Parts in which tasks hand over what they have summed up.
-PARTS = 8
+#: Numbers in one part of what tasks hand over, and tasks that are added up at once.
+PART_SIZE, ADDED_AT_ONCE = 500_000, 16
+#: A training task reads at least so many tokens for each row of weights that it hands over.
+TOKENS_A_ROW = 40
 HOLD_OUT = (7, 2)  # a document is held out if its id's crc32 leaves 2 on division by 7
 SEED = 42
 NEVER = -30.0
+#: Stands for what comes before a document.
+START = -1
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -60,42 +71,46 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield table()
 
 
-def _summed(parts: DataFrame) -> np.ndarray:
-    """Sum of equally long float arrays, from rows (part, data); adds up in two levels."""
+def _summed(parts: DataFrame, tasks: int) -> np.ndarray:
+    """Sum of equally long arrays, from rows (part, data) of so many tasks; no group adds up more than a few."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.float64) for x in rows["data"])
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "data": [total.tobytes()]})
-
-    salted = parts.withColumn("task", F.spark_partition_id() % 64)
-    first = salted.groupBy("part", "task").applyInPandas(add, "part int, data binary")
-    rows = first.groupBy("part").applyInPandas(add, "part int, data binary").collect()
-    return np.concatenate([np.frombuffer(r["data"], np.float64) for r in sorted(rows)] or [np.zeros(0)])
+        total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in rows["data"])
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "task": [rows["task"].iloc[0]], "data": [total.astype(np.float32).tobytes()]})
+
+    added = parts.withColumn("task", F.spark_partition_id())
+    while True:
+        tasks = -(-tasks // ADDED_AT_ONCE)
+        grouped = added.withColumn("task", F.floor(F.col("task") / ADDED_AT_ONCE).cast("int")).groupBy("part", "task")
+        added = grouped.applyInPandas(add, "part int, task int, data binary")
+        if tasks <= 1:
+            break
+    rows = added.select("part", "data").collect()
+    return np.concatenate([np.frombuffer(r["data"], np.float32) for r in sorted(rows)] or [np.zeros(0, np.float32)])
 
 
 def _parts(flat: np.ndarray) -> pd.DataFrame:
-    cut = np.array_split(flat.astype(np.float64), PARTS)
-    return pd.DataFrame({"part": range(PARTS), "data": [x.tobytes() for x in cut]})
+    cut = np.array_split(flat.astype(np.float32), -(-len(flat) // PART_SIZE))
+    return pd.DataFrame({"part": range(len(cut)), "data": [x.tobytes() for x in cut]})
 
 
 @dataclass
 class Contexts:
-    """Tokens in order with what stands before them; ids are ranks in the dictionary."""
+    """Tokens in order with what stands before them.
+
+    A word is its rank in the dictionary or, outside it, a larger number that
+    tells its ending's class and, by a hash, nearly always the word.
+    """
 
     token: np.ndarray
     last: np.ndarray
     skipped: np.ndarray
 
     @staticmethod
-    def of(documents: list[np.ndarray], frequent: int) -> Contexts:
-        """``frequent`` stands for any other word, ``frequent`` + 1 for the start."""
-        start = np.full(2, frequent + 1, np.int32)
-        joined = np.concatenate([x for ids in documents for x in (start, np.minimum(ids, frequent))])
-        ends = np.cumsum([len(ids) + 2 for ids in documents])
-        real = np.ones(len(joined), bool)
-        first = ends - np.array([len(ids) + 2 for ids in documents])
-        real[first] = real[first + 1] = False
-        at = np.flatnonzero(real)
+    def of(documents: list[np.ndarray]) -> Contexts:
+        start = np.full(2, START, np.int32)
+        joined = np.concatenate([x for ids in documents for x in (start, ids)])
+        at = np.flatnonzero(joined != START)
         return Contexts(joined[at], joined[at - 1], joined[at - 2])
 
     def batches(self, size: int) -> Iterator[Contexts]:
@@ -103,63 +118,92 @@ class Contexts:
             yield Contexts(self.token[i : i + size], self.last[i : i + size], self.skipped[i : i + size])
 
 
+def ending_class(word: bytes) -> int:
+    """Class of a word that is not among the most frequent: words with equal endings share it."""
+    return crc32(word[-2:]) % ENDINGS
+
+
+def _add_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, how often each occurs, and the sum of its values."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    return ordered[first], np.diff(np.append(first, len(rows))), np.add.reduceat(values[order], first, axis=0)
+
+
 class MaxentModel:
-    """``counts``: of the frequent words by rank; ``others``: what the last class weighs in all."""
+    """``counts``: of the frequent words by rank; ``endings``: class of every dictionary word by its ending;
+    ``others``: what all words of each ending weigh that are not frequent; ``bits``: of the table's size."""
 
-    def __init__(self, counts: np.ndarray, others: float, around: np.ndarray) -> None:
+    def __init__(self, counts: np.ndarray, endings: np.ndarray, others: np.ndarray, around: np.ndarray, bits: int) -> None:
         n = self.frequent = len(counts)
-        self.class_of, self.place_of = np.full(n + 2, CLASSES), np.zeros(n + 2, int)
-        self.class_of[n + 1] = CLASSES + 1
+        self.known, self.bits = len(endings), bits
+        self.class_of, self.place_of = (endings + CLASSES).astype(np.int64), np.zeros(n, int)
         for k, members in enumerate(_halved(np.arange(n), around, CLASSES)):
             self.class_of[members], self.place_of[members] = k, np.arange(len(members))
         weight = np.zeros((CLASSES, PLACES))
-        weight[self.class_of[:n], self.place_of[:n]] = counts + 1.0
+        weight[self.class_of[:n], self.place_of] = counts + 1.0
         shares = np.append(weight.sum(axis=1), others)
         with np.errstate(divide="ignore", invalid="ignore"):
             self.class_bias = np.maximum(np.log(shares / shares.sum()), NEVER).astype(np.float32)
             places = np.log(weight / weight.sum(axis=1, keepdims=True))
         self.place_bias = np.nan_to_num(np.maximum(places, NEVER), nan=NEVER).astype(np.float32)
-        self.class_weights = np.zeros((2 * (n + 2) + PAIR_ROWS, CLASSES + 1), np.float32)
-        self.place_weights = np.zeros(((CLASSES + 2) * CLASSES, PLACES), np.float32)
+        self.log_others = np.log10(others)
+        self.class_weights = np.zeros((2**bits, CLASSES + ENDINGS), np.float32)
+        self.place_weights = np.zeros(((CLASSES + ENDINGS + 1) * CLASSES, PLACES), np.float32)
+
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        """The words' classes; what comes before a document has one more."""
+        inside = self.class_of[np.minimum(np.maximum(words, 0), self.known - 1)]
+        found = np.where(words < self.known, inside, CLASSES + (words - self.known) % ENDINGS)
+        return np.where(words == START, CLASSES + ENDINGS, found)
+
+    def features(self, x: Contexts) -> tuple[np.ndarray, ...]:
+        """Rows of the last word, the one before it, and the pair: a quarter, a quarter and half of the table."""
+        quarter = 2 ** (self.bits - 2)
+
+        def row(word: np.ndarray) -> np.ndarray:
+            hashed = (word.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(32 - (self.bits - 3))
+            own = word + 1 < quarter // 2
+            return np.where(own, word + 1, quarter // 2 + hashed.astype(np.int64))
 
-    def _features(self, x: Contexts) -> tuple[np.ndarray, ...]:
-        n = self.frequent + 2
-        pair = (x.last.astype(np.int64) * 40503 + x.skipped.astype(np.int64) * 30011) % PAIR_ROWS
-        return x.last, n + x.skipped, 2 * n + pair
+        pair = x.last.astype(np.uint32) * np.uint32(2246822519) ^ x.skipped.astype(np.uint32) * np.uint32(3266489917)
+        pair = (pair * np.uint32(668265263)) >> np.uint32(32 - (self.bits - 1))
+        return row(x.last), quarter + row(x.skipped), 2 * quarter + pair.astype(np.int64)
 
     def _chances(self, x: Contexts) -> tuple[np.ndarray, ...]:
         """Distributions over classes, and over places for the tokens that have one (``inner``)."""
-        rows = self._features(x)
+        rows = self.features(x)
         scores = self.class_bias + sum(np.take(self.class_weights, r, axis=0) for r in rows)
-        klass = self.class_of[x.token]
+        klass = self.classes(x.token)
         inner = np.flatnonzero(klass < CLASSES)
-        row = self.class_of[x.last[inner]] * CLASSES + klass[inner]
+        row = self.classes(x.last[inner]) * CLASSES + klass[inner]
         within = self.place_bias[klass[inner]] + self.place_weights[row]
         return rows, _softmax(scores), klass, inner, row, _softmax(within)
 
     def log10(self, x: Contexts) -> np.ndarray:
-        """Of each token's class and place in it; the last class has no places."""
+        """Of each token's class and place; in classes by ending, of one part of what the class weighs."""
         _, classes, klass, inner, _, places = self._chances(x)
         out = np.log10(np.maximum(classes[np.arange(len(klass)), klass], 1e-30)).astype(np.float64)
         chosen = places[np.arange(len(inner)), self.place_of[x.token[inner]]]
         out[inner] += np.log10(np.maximum(chosen, 1e-30))
+        other = klass >= CLASSES
+        out[other] -= self.log_others[klass[other] - CLASSES]
         return out
 
-    def update(self, x: Contexts, rate: float) -> tuple[np.ndarray, np.ndarray]:
-        """One gradient step; returns how often each row of either table occurred."""
+    def update(self, x: Contexts, rate: float, seen: np.ndarray, seen_places: np.ndarray) -> None:
+        """One gradient step; counts how often each row of either table occurred."""
         rows, classes, klass, inner, row, places = self._chances(x)
         classes[np.arange(len(klass)), klass] -= 1
         places[np.arange(len(inner)), self.place_of[x.token[inner]]] -= 1
-        seen = np.bincount(np.concatenate(rows), minlength=len(self.class_weights))
-        all_rows = np.concatenate(rows)
-        for k in range(CLASSES + 1):
-            total = np.bincount(all_rows, np.tile(classes[:, k], 3), len(seen))
-            self.class_weights[:, k] -= (rate / 3 * total / (seen + SMOOTH)).astype(np.float32)
-        seen_places = np.bincount(row, minlength=len(self.place_weights))
-        for k in range(PLACES):
-            total = np.bincount(row, places[:, k], len(seen_places))
-            self.place_weights[:, k] -= (rate * total / (seen_places + SMOOTH)).astype(np.float32)
-        return seen, seen_places
+        for feature in rows:
+            at, times, total = _add_rows(feature, classes)
+            self.class_weights[at] -= (rate / 3 / (times + SMOOTH)).astype(np.float32)[:, None] * total
+            seen[at] += times
+        if len(row):
+            at, times, total = _add_rows(row, places)
+            self.place_weights[at] -= (rate / (times + SMOOTH)).astype(np.float32)[:, None] * total
+            seen_places[at] += times
 
     def average(self, flat: np.ndarray) -> None:
         """Take over the weights summed by ``_train``."""
@@ -194,50 +238,62 @@ def _documents(batch: pd.DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(x, np.int32) for x in batch["ids"]]
 
 
-def _surroundings(coded: DataFrame, frequent: int) -> np.ndarray:
+def _surroundings(coded: DataFrame, frequent: int, tasks: int) -> np.ndarray:
     """For each frequent word, what stands before and after it, hashed to a few columns."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, (frequent + 2) * SKETCH))
+        total = np.zeros((2, frequent * SKETCH))
         for batch in batches:
-            x = Contexts.of(_documents(batch), frequent)
+            x = Contexts.of(_documents(batch))
             for k, (word, other) in enumerate(((x.token, x.last), (x.last, x.token))):
-                known = (word < frequent) & (other < frequent)
+                known = (word < frequent) & (other < frequent) & (word >= 0) & (other >= 0)
                 key = word[known].astype(np.int64) * SKETCH + other[known] * 7919 % 65521 % SKETCH
                 total[k] += np.bincount(key, minlength=total.shape[1])
         yield _parts(total.ravel())
 
-    flat = _summed(coded.select("ids").mapInPandas(count, "part int, data binary"))
+    flat = _summed(coded.select("ids").coalesce(tasks).mapInPandas(count, "part int, data binary"), tasks)
     if not len(flat):
         return np.zeros((frequent, 2 * SKETCH))
-    table = np.concatenate(flat.reshape(2, frequent + 2, SKETCH), axis=1)[:frequent]
+    table = np.concatenate(flat.reshape(2, frequent, SKETCH), axis=1)
     return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
 
 
-def _train(coded: DataFrame, model: MaxentModel) -> None:
+def _train(coded: DataFrame, model: MaxentModel, tasks: int) -> None:
     """One pass of gradient steps over all documents, in every task from the same start."""
     shared = coded.sparkSession.sparkContext.broadcast(model)
 
     def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = MaxentModel.__new__(MaxentModel)
-        own.__dict__ = {k: v.copy() if isinstance(v, np.ndarray) else v for k, v in shared.value.__dict__.items()}
-        seen, seen_places, n = 0, 0, 0
+        own.__dict__ = dict(shared.value.__dict__)
+        own.class_weights, own.place_weights = own.class_weights.copy(), own.place_weights.copy()
+        seen, seen_places, n = np.zeros(len(own.class_weights)), np.zeros(len(own.place_weights)), 0
         for batch in batches:
-            for x in Contexts.of(_documents(batch), own.frequent).batches(BATCH_TOKENS):
+            for x in Contexts.of(_documents(batch)).batches(BATCH_TOKENS):
                 n += 1
-                rows, places = own.update(x, RATE / (1 + n / 100) ** 0.5)
-                seen, seen_places = seen + rows, seen_places + places
+                own.update(x, RATE / (1 + n / 100) ** 0.5, seen, seen_places)
         if n:
             pieces = []
             for table, rows in ((own.class_weights, seen), (own.place_weights, seen_places)):
                 pieces += [(table * rows[:, None]).ravel(), rows]
             yield _parts(np.concatenate(pieces))
 
-    flat = _summed(coded.select("ids").mapInPandas(steps, "part int, data binary"))
+    flat = _summed(coded.select("ids").coalesce(tasks).mapInPandas(steps, "part int, data binary"), tasks)
     if len(flat):
         model.average(flat)
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The lowest count of the words in the dictionary, from groups of nearly equal counts."""
+    group = F.floor(16 * F.log2("n"))
+    room, least = DICTIONARY_WORDS, None
+    for row in counts.groupBy(group.alias("k")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("k")).collect():
+        room -= row["words"]
+        if room < 0:
+            return row["n"] * 2 if least is None else least
+        least = row["n"]
+    return 1
+
+
 def score(docs: DataFrame, held_out: object) -> DataFrame:
     """Score every row's whole text by a model of the documents that are not held out.
 
@@ -261,14 +317,7 @@ def score(docs: DataFrame, held_out: object) -> DataFrame:
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, kinds = total + ends, distinct + (ends > 0)
 
-    # The lowest count with which all words still fit into the dictionary.
-    least, room = 1, DICTIONARY_WORDS
-    steps = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    for row in steps:
-        if row["count"] > room:
-            least = row["n"] + 1
-            break
-        room -= row["count"]
+    least = _least_count(counts)
     known = sorted(
         ((r["n"], bytes(r["word"])) for r in counts.where(F.col("n") >= least).collect()), key=lambda x: (-x[0], x[1])
     )
@@ -283,9 +332,12 @@ def score(docs: DataFrame, held_out: object) -> DataFrame:
             for text in batch["text"]:
                 found = split_words(text)
                 own = np.array([*[rank(w, missing) for w in found], 0], np.int32)
+                others = np.flatnonzero(own == missing)
+                hashes = np.array([xxh64_intdigest(found[i], SEED) for i in others], np.uint64)
+                endings = np.array([ending_class(found[i]) for i in others], np.int64)
+                own[others] = missing + endings + ENDINGS * (hashes >> np.uint64(64 - RARE_BITS)).astype(np.int64)
                 ids.append(own.tobytes())
-                hashes = [xxh64_intdigest(found[i], SEED) for i in np.flatnonzero(own == missing)]
-                rare.append(np.array(hashes, np.uint64).view(np.int64))
+                rare.append(hashes.view(np.int64))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "ids": ids, "rare": rare})
 
     coded = stored(
@@ -295,35 +347,41 @@ def score(docs: DataFrame, held_out: object) -> DataFrame:
         "coded_documents",
     )
     frequent = min(len(known_counts), CLASSES * PLACES)
-    others = tokens + kinds + 1 - float((known_counts[:frequent] + 1).sum())
+    endings = np.array([ENDINGS - 1, *[ending_class(word) for _, word in known]])  # the end is always frequent
+    others = np.ones(ENDINGS)  # a part for words that are not in the training documents
+    by_ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
+    for row in counts.groupBy(by_ending.alias("k")).agg(F.sum(F.col("n") + 1).alias("weight")).collect():
+        others[row["k"]] += row["weight"]
+    np.subtract.at(others, endings[1:frequent], known_counts[1:frequent] + 1)
+    bits = min(max(int(np.log2(max(tokens, 1)) / 2) + 2, LEAST_ROWS), MOST_ROWS)
+    tasks = max(1, round(tokens / TOKENS_A_ROW / 2**bits))
     learned = coded.where("not held_out")
-    model = MaxentModel(known_counts[:frequent], max(others, 1.0), _surroundings(learned, frequent))
-    _train(learned, model)
-    shared = spark.sparkContext.broadcast((model, np.append(known_counts, 0)))
-    log_base, log_others = float(np.log10(tokens + kinds + 1)), float(np.log10(max(others, 1.0)))
+    model = MaxentModel(known_counts[:frequent], endings, others, _surroundings(learned, frequent, tasks), bits)
+    _train(learned, model, tasks)
+    shared = spark.sparkContext.broadcast((model, known_counts))
+    log_base = float(np.log10(tokens + kinds + 1))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, counts = shared.value
-        logs = np.where(np.arange(len(counts)) < missing, np.log10(counts + 1), 0.0)
+        logs = np.append(np.log10(counts + 1), 0.0)  # the last for all words outside the dictionary
         for batch in batches:
             documents = _documents(batch)
             if not documents:
                 continue
-            x = Contexts.of(documents, model.frequent)
-            chance = np.concatenate([model.log10(part) for part in x.batches(BATCH_TOKENS)])
-            ids = np.concatenate(documents)
+            chance = np.concatenate([model.log10(x) for x in Contexts.of(documents).batches(BATCH_TOKENS)])
+            ids = np.minimum(np.concatenate(documents), missing)
             sizes = np.array([len(d) for d in documents])
             first = np.cumsum(sizes) - sizes
-            in_last = ids >= model.frequent
+            by_frequency = ids >= model.frequent
             yield pd.DataFrame(
                 {
                     "row": batch["row"],
                     "doc_id": batch["doc_id"],
                     "held_out": batch["held_out"],
                     "n_tokens": sizes,
-                    "n_known": np.add.reduceat((counts[ids] > 0).astype(np.int64), first),
+                    "n_known": np.add.reduceat((logs[ids] > 0).astype(np.int64), first),
                     "base": np.add.reduceat(logs[ids], first) - sizes * log_base,
-                    "model": np.add.reduceat(chance + np.where(in_last, logs[ids] - log_others, 0.0), first),
+                    "model": np.add.reduceat(chance + np.where(by_frequency, logs[ids], 0.0), first),
                 }
             )
 
