@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorscope.session import job_dir
 from doorscope.sources.tables import load
 
-__all__ = ["SPACE", "document_key", "load", "stored", "words"]
+__all__ = ["SPACE", "document_key", "load", "sampled", "stored", "whole_rows", "words"]
 
 #: Runs of the characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = "[ \\t-\\r]+"
@@ -25,6 +25,23 @@ def document_key(docs: DataFrame) -> Column:
     return F.md5(F.concat_ws("\x1f", *[F.coalesce(p, F.lit("\x00")) for p in parts]))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``doc`` beside its key ``_key``, so that no column's name can clash."""
+    return docs.select(document_key(docs).alias("_key"), F.struct("*").alias("doc"))
+
+
+def sampled(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """``size`` of about ``total`` rows: those with the smallest hashes of their key, in that order.
+
+    Rows beyond twice the share that is needed are left out before the sort, so
+    no task gets more of them as the table grows.
+    """
+    if total > 2 * size + 1000:
+        share = (2 * size + 1000) / total
+        rows = rows.where(F.xxhash64(key) < F.lit(int(share * 2**64) - 2**63))
+    return rows.orderBy(F.xxhash64(key), key).limit(size)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to the session's shared checkpoint folder and read it back.
 

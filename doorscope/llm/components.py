@@ -17,8 +17,9 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Each round hangs all larger neighbours of a node under its smallest one, then
     all smaller ones, until every component is a star around its smallest node.
-    The rounds grow with the logarithm of the longest chain. Only edges move:
-    no component is ever gathered in one task. Self-loops are ignored.
+    The rounds grow with the logarithm of the longest chain. Each round's
+    smallest neighbours are stored before they are joined, so Spark can spread
+    the edges of a large component over many tasks. Self-loops are ignored.
     """
     now, before = stored(_larger_first(edges).distinct(), "components"), None
     while True:
@@ -32,14 +33,15 @@ def connected(edges: DataFrame) -> DataFrame:
         before = state
         both = now.union(now.select("b", "a"))
         least = both.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
-        least = least.select("hub", F.least("hub", "low").alias("low"))
-        larger = (
+        least = stored(least.select("hub", F.least("hub", "low").alias("low")), "smallest_neighbours")
+        larger = stored(
             both.where("b > a")
             .join(least, F.col("a") == F.col("hub"))
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .distinct()
+            .distinct(),
+            "larger_neighbours",
         )
-        least = larger.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
+        least = stored(larger.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low")), "smallest_neighbours")
         smaller = larger.join(least, F.col("a") == F.col("hub")).select(
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("low").alias("b"),

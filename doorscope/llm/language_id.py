@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorscope.llm.common import read_documents
+from doorscope.llm.common import read_documents, sampled
 
 HIDDEN = 12
 #: Bytes of a window when training and when reading.
@@ -152,14 +152,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ByteGru | None
     room = F.greatest(F.length("text") - TRAIN_WINDOW, F.lit(1))
     places = [(F.pmod(F.xxhash64("doc_id", F.lit(turn)), room) + 1).cast("int") for turn in (1, 2)]
     # Only the windows are sorted and sent, never whole texts.
-    rows = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("doc_id", "lang", F.array(*[F.substring("text", p, F.lit(TRAIN_WINDOW)) for p in places]).alias("parts"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample)
-        .select("lang", F.explode("parts").alias("part"))
-        .collect()
-    )
+    parts = F.array(*[F.substring("text", p, F.lit(TRAIN_WINDOW)) for p in places]).alias("parts")
+    usable = labelled.where("lang is not null and length(text) > 0").select("doc_id", "lang", parts)
+    chosen = sampled(usable, "doc_id", sample, labelled.where("lang is not null").count())
+    rows = chosen.select("lang", F.explode("parts").alias("part")).collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorscope.llm.common import SPACE, document_key, read_documents, stored, words
+from doorscope.llm.common import SPACE, document_key, read_documents, stored, whole_rows, words
 
 WINDOW = 8
 #: More distinct documents than this on one host make a line boilerplate.
@@ -203,7 +203,7 @@ def assess(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     )
     removed = (
         _lines(profiles, F.col("lines"))
-        .join(frequent_lines(profiles, max_documents), "key")
+        .join(stored(frequent_lines(profiles, max_documents), "frequent_lines"), "key")
         .groupBy("_row")
         .agg(F.sum("n").alias("n_removed_words"), F.collect_set("h").alias("removed"))
     )
@@ -233,7 +233,8 @@ def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
         .groupBy(F.col(_KEY).alias("_kept_key"))
         .agg(F.first("removed").alias("_removed"))
     )
-    lines = F.split(docs["text"], "\n")
+    text = F.col("doc.text")
+    lines = F.split(text, "\n")
     left = F.filter(
         lines,
         lambda x: ~F.array_contains(
@@ -241,17 +242,15 @@ def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
             F.xxhash64(F.trim(F.lower(F.regexp_replace(x, SPACE, " ")))),
         ),
     )
-    joined = docs.withColumn("_key", document_key(docs)).join(
-        verdicts, F.col("_key") == F.col("_kept_key")
-    )
-    text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    out = joined.withColumn("text", text)
+    changed = F.col("_removed").isNotNull()
+    out = whole_rows(docs).join(verdicts, F.col("_key") == F.col("_kept_key"))
+    doc = F.col("doc").withField("text", F.when(changed, F.array_join(left, "\n")).otherwise(text))
+    out = out.select(doc.alias("doc"), changed.alias("changed"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn(
-            "n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(length)
-        )
-    return out.select(*docs.columns)
+        length = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("changed"), length).otherwise(F.col("doc.n_chars"))
+        out = out.select(F.col("doc").withField("n_chars", n_chars).alias("doc"))
+    return out.select("doc.*")
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

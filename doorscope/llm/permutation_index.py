@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from doorscope.llm.common import load
+from doorscope.llm.common import load, sampled
 
 #: Pivots are a sample of this many vectors; an order lists the nearest ones.
 PIVOTS, LISTED = 512, 128
@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = usual["width"]
     clean = clean.where(F.size("embedding") == width)
-    sample = clean.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    sample = sampled(clean, "vec_id", PIVOTS, usual["count"]).collect()
     size, top = clean.agg(
         F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     ).first()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from doorscope.llm.common import document_key, read_documents, stored
+from doorscope.llm.common import document_key, read_documents, stored, whole_rows
 from doorscope.llm.components import connected
 
 SHINGLE = 4
@@ -178,11 +178,14 @@ def group(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> Data
     )
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     roots = connected(near_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    # Only groups of several fingerprints need a common name; a large one is named in many tasks.
+    rooted = stored(
+        distinct.join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "first", "root"), "rooted_fingerprints"
     )
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = rooted.join(named, "root").select(F.col("fingerprint").alias("known"), "component_id")
+    named = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "group_names")
+    alone = distinct.join(rooted.select("fingerprint"), "fingerprint", "left_anti").select("fingerprint", "first")
+    together = rooted.join(named, "root").select("fingerprint", "component_id")
+    names = alone.union(together).toDF("known", "component_id")
     return marked.join(names, F.col("fingerprint") == F.col("known")).drop("known")
 
 
@@ -197,9 +200,8 @@ def keep_one(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> D
         F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("fingerprint") == 0)
     )
     first = first.select(F.col("_key").alias("_first")).distinct()
-    keyed = docs.withColumn("_key", document_key(docs))
-    chosen = keyed.join(first, F.col("_key") == F.col("_first"), "left_semi")
-    return chosen.dropDuplicates(["_key"]).select(*docs.columns)
+    chosen = whole_rows(docs).join(first, F.col("_key") == F.col("_first"), "left_semi")
+    return chosen.dropDuplicates(["_key"]).select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from doorscope.llm.common import document_key, read_documents, stored, words
+from doorscope.llm.common import document_key, read_documents, stored, whole_rows, words
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
@@ -35,6 +35,8 @@ STREAM_PARTS = 4096
 #: Cells of [0, 1) by which a draw finds its source.
 CELLS = 1024
 SHUFFLE_ROUNDS = 24
+#: Slots that one task turns into blocks.
+SPREAD_SLOTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -201,6 +203,9 @@ def mix(
         .withColumn("to", F.least("upto", room))
         .where("to > from")
     )
+    # Rows of one source and shard are few, but stand for many slots, so they are spread by number.
+    total = plan.agg(F.coalesce(F.sum(F.col("target") / block_words), F.lit(0.0))).first()[0]
+    counted = counted.repartition(int(total / SPREAD_SLOTS) + 1, "number", "shard")
     slots = counted.select(
         "shard", "number", "blocks", F.explode(F.expr("sequence(`from`, `to` - 1)")).alias("slot")
     ).select(
@@ -266,24 +271,24 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         .groupBy(F.col("_key").alias("_taken_key"))
         .agg(F.max_by(F.struct("lead", "times"), "taken").alias("_taken"))
     )
-    joined = docs.withColumn("_key", document_key(docs)).join(taken, F.col("_key") == F.col("_taken_key"))
-    times = F.col("_taken.times")
-    passed = joined.withColumn(
-        "_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(times)))
-    )
+    joined = whole_rows(docs).join(taken, F.col("_key") == F.col("_taken_key"))
+    times, text = F.col("_taken.times"), F.col("doc.text")
+    passed = joined.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(times))))
     # Each word with the white space before it.
-    pieces = F.split("text", "(?<=[^ \\t-\\r])(?=[ \\t-\\r])")
+    pieces = F.split(text, "(?<=[^ \\t-\\r])(?=[ \\t-\\r])")
     lead = F.col("_taken.lead")
     part = F.filter(
         pieces, lambda x, i: F.get(times, F.floor((lead + i) / BLOCK_WORDS).cast("int")) >= F.col("_pass")
     )
-    out = passed.withColumn(
-        "text",
-        F.when(F.array_min(times) >= F.col("_pass"), F.col("text")).otherwise(F.array_join(part, "")),
-    ).where(F.col("text") != "")
+    passed = passed.select(
+        F.col("doc")
+        .withField("text", F.when(F.array_min(times) >= F.col("_pass"), text).otherwise(F.array_join(part, "")))
+        .alias("doc")
+    ).where("doc.text != ''")
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        n_chars = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
+        passed = passed.select(F.col("doc").withField("n_chars", n_chars).alias("doc"))
+    return passed.select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

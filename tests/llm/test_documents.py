@@ -62,7 +62,8 @@ def test_every_row_has_a_result(operator, odd_documents, no_documents):
 @pytest.mark.parametrize("stage", [line_frequency.clean, simhash.keep_one, source_mix.mixed_documents])
 def test_stages_keep_the_columns(stage, odd_documents, no_documents):
     assert stage(odd_documents).columns == odd_documents.columns
-    assert stage(odd_documents).count() > 0
+    kept = stage(odd_documents).collect()
+    assert kept and {(r["doc_id"], r["size"], r["_key"]) for r in kept} <= {(r["doc_id"], r["size"], r["_key"]) for r in odd_documents.collect()}
     assert stage(no_documents).count() == 0
 
 
@@ -78,6 +79,31 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert kept == {i: own[i] for i in range(30)} | {100 + i: rows[30][1] for i in range(30)}
 
 
+def test_lines_are_compared_without_outer_blanks(spark):
+    """Made-up pages with a notice that is indented, has trailing blanks, or ends in a digit."""
+    own = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(30)]
+    notice = "3 all rights reserved by the owner of this made up site 2"
+    rows = [(i, f"{t}\n{' ' * (i % 3)}{notice}{chr(9) * (i % 2)}", "a") for i, t in enumerate(own)]
+    kept = line_frequency.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate(own))
+
+
+def test_line_measures(spark):
+    """Made-up texts against plain Python."""
+    texts = ["a b\n a b\na b\n\n\nc #1 $2 %|<>&*", "1 x 1\n1 x 1\n 1 x 1", "é漢 b\t\n\x1c\n\x1c", "", None, " ".join("abcdefghij" * 2)]
+    rows = [(i, t, "a") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for row in line_frequency.assess(docs).collect():
+        text = texts[row["doc_id"]] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = Counter(tuple(found[i : i + 8]) for i in range(len(found) - 7))
+        repeated = {i + k for i in range(len(found) - 7) if windows[tuple(found[i : i + 8])] > 1 for k in range(8)}
+        assert (row["n_words"], row["word_chars"]) == (len(found), sum(map(len, found)))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+        assert (row["n_dup_lines"], row["n_repeat_words"]) == (len(lines) - len(set(lines)), len(repeated))
+
+
 def _own_words(name, n):
     return " ".join(f"{name}x{j}" for j in range(n))
 
