@@ -33,7 +33,7 @@ from doorscope.llm.common import read_documents, stored
 #: Words whose counts go to every task; at most so many, the most frequent.
 DICTIONARY_WORDS = 200_000
 #: Classes of frequent words, words in each, and classes by ending for all other words.
-CLASSES, PLACES, ENDINGS = 32, 32, 32
+CLASSES, PLACES, ENDINGS = 32, 32, 16
 #: Bits of the numbers by which words outside the dictionary are told apart as contexts.
 RARE_BITS = 24
 #: Rows of context weights as a power of 2: at least, and at most (64 MB, which every task can hold).
@@ -123,12 +123,15 @@ def ending_class(word: bytes) -> int:
     return crc32(word[-2:]) % ENDINGS
 
 
-def _add_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct rows, how often each occurs, and the sum of its values."""
-    order = np.argsort(rows, kind="stable")
+def _add_rows(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, how often each occurs, and the sums of its values in every column."""
+    order = np.argsort(rows)
     ordered = rows[order]
-    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    return ordered[first], np.diff(np.append(first, len(rows))), np.add.reduceat(values[order], first, axis=0)
+    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    group = np.empty(len(rows), np.int64)
+    group[order] = np.cumsum(new) - 1
+    total = np.array([np.bincount(group, column) for column in columns], np.float32)
+    return ordered[new], np.bincount(group), total.T
 
 
 class MaxentModel:
@@ -169,7 +172,8 @@ class MaxentModel:
 
         pair = x.last.astype(np.uint32) * np.uint32(2246822519) ^ x.skipped.astype(np.uint32) * np.uint32(3266489917)
         pair = (pair * np.uint32(668265263)) >> np.uint32(32 - (self.bits - 1))
-        return row(x.last), quarter + row(x.skipped), 2 * quarter + pair.astype(np.int64)
+        rows = row(x.last), quarter + row(x.skipped), 2 * quarter + pair.astype(np.int64)
+        return tuple(r.astype(np.int32) for r in rows)
 
     def _chances(self, x: Contexts) -> tuple[np.ndarray, ...]:
         """Distributions over classes, and over places for the tokens that have one (``inner``)."""
@@ -196,12 +200,13 @@ class MaxentModel:
         rows, classes, klass, inner, row, places = self._chances(x)
         classes[np.arange(len(klass)), klass] -= 1
         places[np.arange(len(inner)), self.place_of[x.token[inner]]] -= 1
+        columns = np.ascontiguousarray(classes.T, np.float64)
         for feature in rows:
-            at, times, total = _add_rows(feature, classes)
+            at, times, total = _add_rows(feature, columns)
             self.class_weights[at] -= (rate / 3 / (times + SMOOTH)).astype(np.float32)[:, None] * total
             seen[at] += times
         if len(row):
-            at, times, total = _add_rows(row, places)
+            at, times, total = _add_rows(row, np.ascontiguousarray(places.T, np.float64))
             self.place_weights[at] -= (rate / (times + SMOOTH)).astype(np.float32)[:, None] * total
             seen_places[at] += times
 
