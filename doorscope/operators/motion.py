@@ -15,29 +15,26 @@ PATH_UNITS_PER_MM = 1_000_000
 PATH_BUCKET_MM = 1_000_000
 
 
-def path_length(features: DataFrame) -> DataFrame:
-    """Add ``path_units`` and ``path_mm``: running straight-line distance along consecutive positioned rows.
+def path_length(features: DataFrame, across_gaps: bool = False) -> DataFrame:
+    """Add ``path_units`` and ``path_mm``: running straight-line distance along positioned rows.
 
-    A step counts only when a row and the previous feature row of the run both
-    have x and y; rows without a position repeat the previous total (0 before any).
+    A row without x or y repeats the previous total (0 before any). The next row
+    with a position counts no step, as if the robot had been carried there, or
+    with ``across_gaps`` the step from the last known position.
     """
     staged = cluster(features.withColumn(BUCKET, seq_bucket("seq")), ["run_id"])
-    has_pos = F.col("x_mm").isNotNull() & F.col("y_mm").isNotNull()
-    prev = previous(
-        staged.withColumn("_has_pos", has_pos),
-        ["run_id"],
-        ["seq"],
-        {"_px": F.col("x_mm"), "_py": F.col("y_mm"), "_pp": F.col("_has_pos")},
-    )
-    step = F.when(
-        F.col("_has_pos") & F.coalesce(F.col("_pp"), F.lit(False)),
-        F.round(F.hypot(F.col("x_mm") - F.col("_px"), F.col("y_mm") - F.col("_py")) * PATH_UNITS_PER_MM),
-    ).otherwise(F.lit(0.0))
+    here = F.when(F.col("x_mm").isNotNull() & F.col("y_mm").isNotNull(), F.struct("x_mm", "y_mm"))
+    if across_gaps:
+        prev = scan(staged, ["run_id"], ["seq"], lasts={"_from": here}, exclusive=["_from"])
+    else:
+        prev = previous(staged, ["run_id"], ["seq"], {"_from": here})
+    away = F.hypot(F.col("x_mm") - F.col("_from.x_mm"), F.col("y_mm") - F.col("_from.y_mm"))
+    step = F.coalesce(F.round(away * PATH_UNITS_PER_MM), F.lit(0.0))
     summed = scan(prev, ["run_id"], ["seq"], sums={"path_units": step.cast("long")})
-    return summed.withColumn("path_mm", F.col("path_units") / PATH_UNITS_PER_MM).drop("_px", "_py", "_pp", "_has_pos")
+    return summed.withColumn("path_mm", F.col("path_units") / PATH_UNITS_PER_MM).drop("_from")
 
 
-def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM) -> DataFrame:
+def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM, across_gaps: bool = False) -> DataFrame:
     """Flag the first row whose path is at least ``behind_mm`` beyond a door onset.
 
     ``c`` counts the run's onset rows whose path is at most this row's path
@@ -45,7 +42,7 @@ def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM) -> Dat
     row. The count is a running sum over onsets and rows merged in path order
     (onsets first on ties), so it is exact and stays parallel on long runs.
     """
-    paths = path_length(features).select("run_id", "seq", "door", "path_units", "path_mm", BUCKET)
+    paths = path_length(features, across_gaps).select("run_id", "seq", "door", "path_units", "path_mm", BUCKET)
     rows = paths.select(
         "run_id", "seq", (F.col("path_units") - F.lit(round(behind_mm * PATH_UNITS_PER_MM))).alias("_v"),
         F.lit(1).alias("_rank"), F.lit(0).alias("_onset"),

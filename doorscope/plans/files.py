@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorscope.functions.categories import round_half_even
-from doorscope.operators import cleaning, cpt
+from doorscope.operators import cleaning, cpt, validation
 from doorscope.operators.features import features_of_log_rows
 from doorscope.operators.features import telemetry_features as _telemetry_features
 from doorscope.schemas import LOG_LINES_SCHEMA, MODEL_BUMPS, MODEL_WALL
@@ -90,3 +90,9 @@ def model_file_vs_learned(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("s.saved").alias("saved"), F.col("e.learned").alias("learned"),
     )
     return out.withColumn("diff", F.col("saved") - F.col("learned"))
+
+
+def score_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each saved CPT file predicts the fleet's logged rows."""
+    features = _telemetry_features(load(spark, data_dir, "telemetry"))
+    return validation.score_model_files(read_model_files(spark, data_dir), features)

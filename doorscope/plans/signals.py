@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorscope.functions.control import COLLECTOR_SPEEDS, proportional_correction, wheel_speeds
-from doorscope.functions.pose import default_pose
+from doorscope.functions.pose import default_pose, without_default
 from doorscope.operators import cpt, detect, inference, signals
 from doorscope.operators.features import features_of_log_rows
 from doorscope.operators.features import telemetry_features as _telemetry_features
+from doorscope.operators.motion import passed_door as _passed_door
+from doorscope.operators.ordered import materialize as _materialize
 from doorscope.operators.snapshots import (
     telemetry_log_lines,
     telemetry_snapshots as _snapshots,
@@ -21,6 +23,7 @@ from doorscope.operators.snapshots import (
 )
 from doorscope.session import job_dir
 from doorscope.sources import sinks
+from doorscope.sources.log_folder import import_logs as _import_logs
 from doorscope.sources.tables import distinct_runs, distinct_signals, drop_bucket, load
 
 
@@ -143,6 +146,28 @@ def belief_on_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("run_id", (F.col("seq") - 1).alias("k"), *[c for c in scored.columns if c not in ("run_id", "seq")])
 
 
+def signals_to_belief_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw signals to the belief map, by way of the robots' own log files.
+
+    Writes one CSV log per collection run, reads the files back, learns the
+    tables from them and writes these as the files that the robot loads. Every
+    usable log row then gets its beliefs and whether the robot has just passed a
+    door; the map is written as CSV with a header line.
+    """
+    out = job_dir(spark, "signals_to_belief_map")
+    write_telemetry_logs(telemetry_log_lines(_snapshots_of(spark, data_dir)), f"{out}/logs")
+    logged, _rejected = _import_logs(spark, f"{out}/logs")
+    feats = _materialize(features_of_log_rows(logged.withColumn("run_id", F.col("path").cast("long")), "run_id"))
+    joint = _materialize(cpt.joint_counts(feats))
+    sinks.write_cpt_files(sinks.cpt_file_lines(cpt.learn_cpts(joint)), f"{out}/cpts")
+    bumps, wall, prior = cpt.cpt_bumps_given_door(joint), cpt.cpt_wall_given_ir_door(joint), cpt.door_prior(joint)
+    passed = _passed_door(without_default(feats), across_gaps=True).select("run_id", "seq", "passed")
+    beliefs = inference.belief_map(feats, bumps, wall, prior).join(passed, ["run_id", "seq"])
+    beliefs = beliefs.select("run_id", "seq", "p_door", "passed", *inference.BELIEF_COLUMNS)
+    sinks.write_csv(beliefs, f"{out}/belief_map")
+    return spark.read.schema(beliefs.schema).csv(f"{out}/belief_map", header=True)
+
+
 def door_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pose at each IR-detected door (latest earlier pose row, zeros if partial)."""
     state = _state(spark, data_dir)

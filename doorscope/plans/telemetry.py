@@ -15,7 +15,7 @@ from doorscope.functions.control import (
     proportional_correction,
     wheel_speeds,
 )
-from doorscope.operators import cleaning, cpt, inference
+from doorscope.operators import calibration, cleaning, cpt, inference, validation
 from doorscope.operators.features import telemetry_features as _features
 from doorscope.operators.motion import SPEED_LABELS, TURN_LABELS, motion_features
 from doorscope.operators.motion import passed_door as _passed_door
@@ -123,7 +123,7 @@ def _cpts_by_run_property(spark: SparkSession, data_dir: str, runs: DataFrame, n
 def cpts_by_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per floor surface (trimmed, lower case; null or blank is its own group)."""
     runs = distinct_runs(load(spark, data_dir, "runs"))
-    surface = F.lower(F.trim(F.col("surface")))
+    surface = F.lower(F.regexp_replace("surface", r"^\s+|\s+$", ""))
     run_surface = runs.select("run_id", F.when(surface != "", surface).alias("surface"))
     return _cpts_by_run_property(spark, data_dir, run_surface, "surface", "left")
 
@@ -134,6 +134,20 @@ def cpts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cpts_by_run_property(spark, data_dir, runs, "device_id", "inner")
 
 
+def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_runs(load(spark, data_dir, "runs")).select("run_id", "device_id")
+
+
+def fit_ir_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each robot's IR calibration constants, fitted to its logged readings and distances."""
+    return calibration.fit_ir_calibration(clean_telemetry(spark, data_dir), _devices(spark, data_dir))
+
+
+def belief_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model learned from all other robots answers for each robot."""
+    return validation.belief_validation(_features(_telemetry(spark, data_dir)), _devices(spark, data_dir))
+
+
 def door_cpt_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The door table of each run on its own; most cells are unseen."""
     return cpt.cpt_door_given_bumps_wall(_joint(spark, data_dir, ("run_id",)), ["run_id"])
