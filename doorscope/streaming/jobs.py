@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from doorscope.functions import control
 from doorscope.functions.ir import channel, ir_to_distance, is_ir_sample, mean_reading
@@ -24,6 +24,8 @@ from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
 
 LATENESS = "24 hours"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The state machines run in Python workers; ship their code with the query so
 # executors need not have this package installed.
@@ -40,14 +42,25 @@ def read_signals(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir).withWatermark("ts", LATENESS)
 
 
-def _run_to_end(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
-    writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    query = writer.outputMode("append").trigger(availableNow=True).start()
+def _finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Start the query, with the state store that per-run state needs, and wait until its input is used up."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
+def _run_to_end(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+    writer = df.writeStream.format("parquet").option("path", sink)
+    _finish(df.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
+
+
 def ingest_signals(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append distinct signal rows to a table partitioned by UTC date of ``ts``.
 
@@ -87,7 +100,7 @@ def _prepared(stream: DataFrame) -> DataFrame:
     """The per-row scalars the machines need, computed in Spark."""
     x, y, h = default_pose("x_mm", "y_mm", "heading_deg")
     return stream.select(
-        "run_id", "seq", "ts", F.unix_micros("ts").alias("_t"), "kind", "bump_side",
+        "run_id", "seq", "ts", F.unix_micros("ts").alias("t_us"), "kind", "bump_side",
         F.when(is_ir_sample("kind", "sensors"), channel("sensors", "right")).alias("reading"),
         x.alias("x_mm"), y.alias("y_mm"), h.alias("heading_deg"),
         channel("sensors", "right").alias("r_right1"), channel("sensors2", "right").alias("r_right2"),
@@ -95,15 +108,17 @@ def _prepared(stream: DataFrame) -> DataFrame:
     )
 
 
-def _run_machine(
-    stream: DataFrame, make, out_schema: str, sink: str, checkpoint: str
-) -> None:
+def _applied(stream: DataFrame, make, out_schema: str) -> DataFrame:
+    """The rows that a machine of each run gives, in the run's order."""
     columns = [f.split(" ")[0] for f in out_schema.split(", ")]
-    fn = stateful.replay_function(make, columns)
-    out = stream.groupBy("run_id").applyInPandasWithState(
-        fn, out_schema, stateful.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    return stream.groupBy("run_id").transformWithStateInPandas(
+        stateful.RunProcessor(make, columns), out_schema, "Append", "EventTime"
     )
-    if "_t" in columns:
+
+
+def _run_machine(stream: DataFrame, make, out_schema: str, sink: str, checkpoint: str) -> None:
+    out = _applied(stream, make, out_schema)
+    if "_t" in out.columns:
         out = out.withColumn("ts", F.timestamp_micros("_t")).drop("_t")
     _run_to_end(out, sink, checkpoint)
 

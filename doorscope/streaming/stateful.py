@@ -1,43 +1,42 @@
-"""Per-run state machines for Structured Streaming (``applyInPandasWithState``).
+"""Per-run state machines for Structured Streaming (``transformWithStateInPandas``).
 
 Stream rows reach a state function unordered and possibly late or repeated.
-Each run's rows are buffered in its state until the event-time watermark has
-passed them, then applied in ``seq`` order to the run's machine; a repeat of
-an already applied ``seq`` is dropped. A row of kind ``end`` closes its run:
-everything buffered is applied at once and the state is removed. With a 24 h
-lateness allowance and rows at most hours late, nothing is dropped, and the
-output equals the batch operators on the same rows.
+Each run's rows wait in its state, by slices of event time. Once the watermark
+has passed a slice, no row of it can come any more, so its rows are applied in
+``seq`` order to the run's machine. Only the slices that get rows are written
+again, however long the others wait. A row of kind ``end`` waits like any other
+and removes the run's state in its turn, so rows that arrive after it still
+count. With a 24 h lateness allowance and rows at most hours late, nothing is
+dropped, and the output equals the batch operators on the same rows.
 
 The machines below are the sequential definitions of the batch operators
-(cooldown detectors, mission phases, PID, snapshots), written as small
+(cooldown detectors, mission phases, PID, snapshots, beliefs), written as small
 per-row steps over the few scalars Spark prepares for them.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from doorscope.functions import control
 
 END_KIND = "end"
-
-STATE_SCHEMA = "blob binary"
+#: Event time that is applied at once.
+SLICE_MS = 600_000
 
 
 class Machine:
-    """A per-run sequential machine: ``step`` one row, ``finish`` at the run's end."""
+    """A per-run sequential machine: ``step`` one row, ``pause`` when all known rows have been applied."""
 
     def step(self, row: dict) -> list[dict]:
         raise NotImplementedError
 
-    def flush(self, watermark_us: int) -> list[dict]:
-        return []
-
-    def finish(self) -> list[dict]:
+    def pause(self) -> list[dict]:
         return []
 
 
@@ -54,7 +53,7 @@ class IrDoors(Machine):
     def step(self, row):
         out = []
         if row["kind"] == "bump" and row["bump_side"] in ("right", "both"):
-            self.rb = (self.rb + [row["_t"]])[-2:]
+            self.rb = (self.rb + [row["t_us"]])[-2:]
         reading = row["reading"]
         if reading is None or pd.isna(reading):
             return out
@@ -70,10 +69,10 @@ class IrDoors(Machine):
             score = control.SCORE_JUMP
         else:
             score = control.SCORE_NONE
-        if score >= control.MIN_DOOR_SCORE and (self.last_door is None or row["_t"] - self.last_door > 5_000_000):
+        if score >= control.MIN_DOOR_SCORE and (self.last_door is None or row["t_us"] - self.last_door > 5_000_000):
             self.doors += 1
-            self.last_door = row["_t"]
-            out.append({"run_id": self.run_id, "door_no": self.doors, "seq": row["seq"], "_t": row["_t"],
+            self.last_door = row["t_us"]
+            out.append({"run_id": self.run_id, "door_no": self.doors, "seq": row["seq"], "_t": row["t_us"],
                         "reading": float(reading), "score": score})
         return out
 
@@ -89,11 +88,11 @@ class CollisionDoors(Machine):
     def step(self, row):
         if row["kind"] != "bump":
             return []
-        new = self.last is None or row["_t"] - self.last > 20_000_000
+        new = self.last is None or row["t_us"] - self.last > 20_000_000
         if new:
             self.door_no += 1
-            self.last = row["_t"]
-        return [{"run_id": self.run_id, "seq": row["seq"], "_t": row["_t"], "bump_side": row["bump_side"],
+            self.last = row["t_us"]
+        return [{"run_id": self.run_id, "seq": row["seq"], "_t": row["t_us"], "bump_side": row["bump_side"],
                  "door_no": self.door_no, "new_door": bool(new)}]
 
 
@@ -128,7 +127,7 @@ class Mission(Machine):
             self.over = True
 
     def step(self, row):
-        kind, t = row["kind"], row["_t"]
+        kind, t = row["kind"], row["t_us"]
         if kind == "button":
             self.presses += 1
             return []
@@ -205,7 +204,7 @@ class Snapshots(Machine):
         return out
 
     def step(self, row):
-        t = row["_t"]
+        t = row["t_us"]
         if self.t0 is None:
             self.t0 = t
             limit = row["limit_s"]
@@ -223,14 +222,54 @@ class Snapshots(Machine):
             self.pose = (row["x_mm"], row["y_mm"], row["heading_deg"])
         return out
 
-    def flush(self, watermark_us):
-        # A grid point before the watermark has seen every row at or before it.
-        return self._emit_until(min(watermark_us, (self.last_t or 0) + 1))
-
-    def finish(self):
+    def pause(self):
         return self._emit_until((self.last_t or 0) + 1)
 
 
+class Beliefs(Machine):
+    """What the robot knows at each usable snapshot: onset, bumps, readings, and whether it has passed a door.
+
+    An onset waits in a queue until the robot's path is far enough beyond it.
+    Snapshots show a missing pose as zeros; the path goes on from the last known position.
+    """
+
+    def __init__(self, run_id, behind_units: int, units_per_mm: int):
+        self.run_id = run_id
+        self.behind, self.units = behind_units, units_per_mm
+        self.snapshots = Snapshots(run_id)
+        self.counters = None
+        self.position = None
+        self.path = 0
+        self.waiting = []
+
+    def _rows(self, snapshots):
+        out = []
+        for s in snapshots:
+            if s["ir"] is None:
+                continue
+            bumps, doors = self.counters or (s["bumps"], s["doors"])
+            self.counters = (s["bumps"], s["doors"])
+            x, y = s["x_mm"], s["y_mm"]
+            if x or y or s["heading_deg"]:
+                if self.position:
+                    self.path += math.floor(math.hypot(x - self.position[0], y - self.position[1]) * self.units + 0.5)
+                self.position = (x, y)
+            behind = [at for at in self.waiting if at <= self.path - self.behind]
+            self.waiting = self.waiting[len(behind):]
+            door = s["doors"] > doors
+            if door:
+                self.waiting = self.waiting + [self.path]
+            out.append({"run_id": self.run_id, "k": s["k"], "door": door, "bump_inc": max(s["bumps"] - bumps, 0),
+                        "distance": s["distance"], "ir": s["ir"], "passed": bool(behind)})
+        return out
+
+    def step(self, row):
+        return self._rows(self.snapshots.step(row))
+
+    def pause(self):
+        return self._rows(self.snapshots.pause())
+
+
 def _dump(machine: Machine) -> dict:
     """A machine's attributes as plain data (nested machines as nested dicts)."""
     return {k: {"__machine__": _dump(v)} if isinstance(v, Machine) else v for k, v in vars(machine).items()}
@@ -245,59 +284,56 @@ def _load(machine: Machine, data: dict) -> Machine:
     return machine
 
 
-def replay_function(make: Callable[[object], Machine], columns: list[str]):
-    """The ``applyInPandasWithState`` function driving one machine per run.
+class RunProcessor(StatefulProcessor):
+    """Keeps a run's machine and its waiting slices of rows, and applies each slice when its timer expires.
 
-    State is stored as plain data, so restoring it needs no importable classes.
-    An end row closes its run. A closed run leaves a marker until the watermark
-    has passed its end, so repeats that come later do not open it again; what
-    comes later still is dropped by the watermark.
+    The machine is stored as plain data, so restoring it needs no importable classes.
     """
 
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = key[0]
-        machine = make(run_id)
-        if state.exists:
-            data, buffer, applied = pickle.loads(state.get[0])
-            if data is None:
-                if state.hasTimedOut:
-                    state.remove()
-                return
+    def __init__(self, make: Callable[[object], Machine], columns: list[str]) -> None:
+        self.make, self.columns = make, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.machine = handle.getValueState("machine", "data binary")
+        self.slices = handle.getMapState("slices", "number bigint", "rows binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived: dict[int, list[dict]] = {}
+        for batch in rows:
+            for row in batch.to_dict("records"):
+                arrived.setdefault(row["t_us"] // (SLICE_MS * 1000), []).append(row)
+        for number, own in arrived.items():
+            if self.slices.containsKey((number,)):
+                own = pickle.loads(self.slices.getValue((number,))[0]) + own
+            else:
+                self.handle.registerTimer((number + 1) * SLICE_MS)
+            self.slices.updateValue((number,), (pickle.dumps(own),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        # Timers of one batch may expire in any order, so the first one takes all slices that are complete.
+        complete = timerValues.getCurrentWatermarkInMs() // SLICE_MS
+        machine, applied, out = self.make(key[0]), -1, []
+        if self.machine.exists():
+            data, applied = pickle.loads(self.machine.get()[0])
             _load(machine, data)
-        else:
-            buffer, applied = [], -1
-        ended, end = False, 0
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
+        ready = sorted(number for (number,) in list(self.slices.keys()) if number < complete)
+        for number in ready:
+            rows = pickle.loads(self.slices.getValue((number,))[0])
+            self.slices.removeKey((number,))
+            for row in sorted(rows, key=lambda r: r["seq"]):
                 if row["kind"] == END_KIND:
-                    ended, end = True, row["_t"] // 1000
-                else:
-                    buffer.append(row)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        ready = buffer if ended else [r for r in buffer if r["_t"] < watermark]
-        keep = [] if ended else [r for r in buffer if r["_t"] >= watermark]
-        out = []
-        for row in sorted(ready, key=lambda r: r["seq"]):
-            if row["seq"] <= applied:
-                continue
-            applied = row["seq"]
-            out.extend(machine.step(row))
-        if ended:
-            out.extend(machine.finish())
-            state.update((pickle.dumps((None, [], applied)),))
-            state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs()) + 1)
-        else:
-            out.extend(machine.flush(watermark))
-            seen = {}
-            for r in keep:
-                if r["seq"] > applied:
-                    seen[r["seq"]] = r
-            buffer = list(seen.values())
-            state.update((pickle.dumps((_dump(machine), buffer, applied)),))
-            if buffer:
-                earliest_ms = min(r["_t"] for r in buffer) // 1000 + 1
-                state.setTimeoutTimestamp(max(earliest_ms, state.getCurrentWatermarkMs() + 1))
+                    out.extend(machine.pause())
+                    machine, applied = self.make(key[0]), -1
+                elif row["seq"] > applied:
+                    applied = row["seq"]
+                    out.extend(machine.step(row))
+        if ready:
+            out.extend(machine.pause())
+            if applied < 0:
+                self.machine.clear()
+            else:
+                self.machine.update((pickle.dumps((_dump(machine), applied)),))
         if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return fn
+            yield pd.DataFrame(out, columns=self.columns)
