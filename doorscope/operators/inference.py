@@ -81,15 +81,18 @@ def wall_distance_belief(features: DataFrame, bumps_cpt: DataFrame, wall_cpt: Da
     )
 
 
+def with_beliefs(features: DataFrame, posteriors: DataFrame, walls: DataFrame) -> DataFrame:
+    """Add the door posterior and the wall belief from their tables of 48 and 12 rows."""
+    return features.join(F.broadcast(posteriors), ["bump_cat", "ir_cat", "wall_cat"], "left").join(
+        F.broadcast(walls), ["bump_cat", "ir_cat"], "left"
+    )
+
+
 def belief_map(features: DataFrame, bumps_cpt: DataFrame, wall_cpt: DataFrame, prior: DataFrame) -> DataFrame:
     """Door posterior from bump, IR and wall evidence, with the wall belief."""
     post = door_posterior_table(bumps_cpt, wall_cpt, prior)
     walls = wall_belief_table(bumps_cpt, wall_cpt, prior)
-    return (
-        features.join(F.broadcast(post), ["bump_cat", "ir_cat", "wall_cat"], "left")
-        .join(F.broadcast(walls), ["bump_cat", "ir_cat"], "left")
-        .select("run_id", "seq", "p_door", *BELIEF_COLUMNS)
-    )
+    return with_beliefs(features, post, walls).select("run_id", "seq", "p_door", *BELIEF_COLUMNS)
 
 
 def motion_cpt(features: DataFrame, child: str, labels: list[str], alpha: float = 1.0) -> DataFrame:

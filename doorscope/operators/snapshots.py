@@ -153,15 +153,16 @@ def telemetry_log_lines(snapshots: DataFrame) -> DataFrame:
     return headers.unionByName(body)
 
 
-def write_telemetry_logs(lines: DataFrame, path: str) -> str:
-    """Write one CSV file per run into ``path/run_id=<id>/``, lines in order."""
+def write_telemetry_logs(lines: DataFrame, path: str, replace: bool = False) -> str:
+    """Write one CSV file per run into ``path/run_id=<id>/``, lines in order.
+
+    ``path`` must be new, or with ``replace`` the files of the given runs take
+    the place of their earlier ones and other runs' files stay.
+    """
     # All lines of a run land in one task, sorted, so each run becomes one file.
-    (
-        lines.repartition("run_id")
-        .sortWithinPartitions("run_id", "line_no")
-        .select("run_id", "text")
-        .write.mode("error")
-        .partitionBy("run_id")
-        .text(path)
-    )
+    sorted_lines = lines.repartition("run_id").sortWithinPartitions("run_id", "line_no").select("run_id", "text")
+    writer = sorted_lines.write.partitionBy("run_id")
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.text(path)
     return path

@@ -17,8 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from doorscope.functions import control
 from doorscope.functions.ir import channel, ir_to_distance, is_ir_sample, mean_reading
 from doorscope.functions.pose import default_pose
+from doorscope.operators import cpt, inference
+from doorscope.operators.features import bin_features
+from doorscope.operators.motion import PASSED_BEHIND_MM, PATH_UNITS_PER_MM
+from doorscope.operators.ordered import materialize
 from doorscope.operators.signals import second_reading
+from doorscope.operators.snapshots import telemetry_log_lines, write_telemetry_logs
 from doorscope.schemas import SIGNALS_SCHEMA
+from doorscope.sources.log_folder import read_lines
 from doorscope.sources.sinks import utc_date
 from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
@@ -178,3 +184,59 @@ def snapshots(
     stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
     _run_machine(stream, stateful.Snapshots, SNAPSHOT_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+BELIEFS_SCHEMA = "run_id bigint, k bigint, door boolean, bump_inc bigint, distance double, ir double, passed boolean"
+
+
+def belief_map(
+    spark: SparkSession, source_dir: str, runs: DataFrame, features: DataFrame, sink: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The robot's two questions, answered live: did it just pass a door, and how far is the wall?
+
+    One row per usable half-second snapshot of a collection run, with the door
+    posterior and wall belief of the model learned from ``features``. Door onsets
+    wait in the run's state until the robot is 10 cm beyond them.
+    """
+    joint = cpt.joint_counts(features)
+    tables = cpt.cpt_bumps_given_door(joint), cpt.cpt_wall_given_ir_door(joint), cpt.door_prior(joint)
+    # Every micro-batch joins these, so they are worked out once.
+    posteriors, walls = materialize(inference.door_posterior_table(*tables)), materialize(inference.wall_belief_table(*tables))
+    behind, units = round(PASSED_BEHIND_MM * PATH_UNITS_PER_MM), PATH_UNITS_PER_MM
+    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
+    known = _applied(stream, lambda run_id: stateful.Beliefs(run_id, behind, units), BELIEFS_SCHEMA)
+    scored = inference.with_beliefs(bin_features(known), posteriors, walls)
+    _run_to_end(scored.select("run_id", "k", "p_door", "passed", *inference.BELIEF_COLUMNS), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def telemetry_log(
+    spark: SparkSession, source_dir: str, runs: DataFrame, folder: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The robot's CSV log of each collection run, kept up to date while runs go on: run_id, line_no, text.
+
+    Each micro-batch keeps its lines in ``folder``/lines under its own number and
+    then writes the files of its runs anew from all their lines, one file per run
+    in ``folder``/logs. A micro-batch that is repeated after a stop replaces what it
+    wrote, so no line is lost or there twice. Lines are kept by the day on which
+    their run started, so old runs are not read again.
+    """
+    days = materialize(distinct_runs(runs).select("run_id", utc_date("started_at").alias("day")))
+
+    def write(batch: DataFrame, number: int) -> None:
+        kept = f"{folder}/lines"
+        new = telemetry_log_lines(batch.persist()).join(days, "run_id").withColumn("batch", F.lit(number))
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(kept)
+        batch.unpersist()
+        session = batch.sparkSession
+        written = session.read.schema("run_id bigint, line_no bigint, text string, day date, batch bigint").parquet(kept)
+        own = written.where(F.col("batch") == number)
+        touched = [row["day"] for row in own.select("day").distinct().collect()]
+        lines = written.where(F.col("day").isin(touched) & (F.col("batch") <= number)) if touched else own
+        lines = lines.join(own.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "line_no"])
+        write_telemetry_logs(lines, f"{folder}/logs", replace=True)
+
+    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
+    _finish(spark, _applied(stream, stateful.Snapshots, SNAPSHOT_SCHEMA).writeStream.foreachBatch(write), checkpoint)
+    return read_lines(spark, f"{folder}/logs").select(F.col("path").cast("long").alias("run_id"), "line_no", "text")
