@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorscope.functions.categories import bump_category, ir_category, wall_category
 from doorscope.operators.cleaning import kept_rows
-from doorscope.operators.ordered import BUCKET, cluster, previous, seq_bucket
+from doorscope.operators.ordered import BUCKET, previous, seq_bucket
 from doorscope.sources.tables import distinct_telemetry
 
 FEATURE_COLUMNS = [
@@ -80,5 +80,5 @@ def features_of_log_rows(rows: DataFrame, key: str) -> DataFrame:
 
     ``rows`` must hold one row per (key, seq) with the telemetry columns.
     """
-    staged = cluster(rows.withColumn(BUCKET, seq_bucket("seq")), [key])
+    staged = rows.withColumn(BUCKET, seq_bucket("seq"))
     return features_from_kept(kept_rows(staged), key).drop(BUCKET)

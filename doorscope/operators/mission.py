@@ -40,7 +40,7 @@ from doorscope.functions.control import (
     wheel_speeds,
 )
 from doorscope.functions.ir import channel, usable
-from doorscope.operators.ordered import BUCKET, cluster, previous, scan, time_bucket
+from doorscope.operators.ordered import BUCKET, previous, scan, time_bucket
 from doorscope.operators.signals import t_us
 from doorscope.sources.tables import distinct_runs
 
@@ -54,10 +54,10 @@ SWITCHING = "Switching Sides"
 STOPPED = "Stopped"
 
 
-def mission_state(state: DataFrame, runs: DataFrame) -> DataFrame:
-    """Signal state rows of wall-follower runs only."""
+def mission_signals(signals: DataFrame, runs: DataFrame) -> DataFrame:
+    """Signals of wall-follower runs only."""
     wf = distinct_runs(runs).filter(F.col("program") == "wall_follower").select("run_id")
-    return state.join(wf, "run_id")
+    return signals.join(wf, "run_id")
 
 
 def active_ticks(mission: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def pid_trace(phases: DataFrame, mission: DataFrame) -> DataFrame:
     valid = t.withColumn("_r1", r1).withColumn("_r2", r2).filter(ok)
     distance = ((F.col("_r1") + F.col("_r2")) / 2.0 - F.lit(MISSION_IR_A)) / F.lit(MISSION_IR_B)
     error = ((F.col("_r1") + F.col("_r2")) / 2.0 - F.lit(MISSION_IR_A)) / F.lit(MISSION_IR_B) - F.lit(PID_TARGET_CM)
-    staged = cluster(valid.withColumn("error", error), ["run_id", "side"])
+    staged = valid.withColumn("error", error)
     summed = scan(
         staged, ["run_id", "side"], ["seq"],
         sums={"_sum_r": F.col("_r1") + F.col("_r2"), "_n": F.lit(1).cast("long")},

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorscope.operators.ordered import BUCKET, cluster, previous, scan, seq_bucket
+from doorscope.operators.ordered import BUCKET, previous, scan, seq_bucket
 
 # Distance travelled past a door onset before it counts as passed, in mm.
 PASSED_BEHIND_MM = 100.0
@@ -22,7 +22,7 @@ def path_length(features: DataFrame, across_gaps: bool = False) -> DataFrame:
     with a position counts no step, as if the robot had been carried there, or
     with ``across_gaps`` the step from the last known position.
     """
-    staged = cluster(features.withColumn(BUCKET, seq_bucket("seq")), ["run_id"])
+    staged = features.withColumn(BUCKET, seq_bucket("seq"))
     here = F.when(F.col("x_mm").isNotNull() & F.col("y_mm").isNotNull(), F.struct("x_mm", "y_mm"))
     if across_gaps:
         prev = scan(staged, ["run_id"], ["seq"], lasts={"_from": here}, exclusive=["_from"])
@@ -54,7 +54,7 @@ def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM, across
         "_pb", F.floor(F.col("_v") / F.lit(PATH_BUCKET_MM * PATH_UNITS_PER_MM)).cast("long")
     )
     counted = scan(
-        cluster(merged, ["run_id"], "_pb"), ["run_id"], ["_v", "_rank", "seq"],
+        merged, ["run_id"], ["_v", "_rank", "seq"],
         sums={"c": F.col("_onset").cast("long")}, bucket="_pb",
     ).filter(F.col("_rank") == 1).select("run_id", "seq", "c")
     with_c = paths.join(counted, ["run_id", "seq"], "left")
@@ -78,7 +78,7 @@ def motion_features(features: DataFrame) -> DataFrame:
     absolute heading change wrapped to [0, 180] degrees. A row without a usable
     previous row, position, heading or positive time step gets ``Unknown``.
     """
-    staged = cluster(features.withColumn(BUCKET, seq_bucket("seq")), ["run_id"])
+    staged = features.withColumn(BUCKET, seq_bucket("seq"))
     prev = previous(
         staged, ["run_id"], ["seq"],
         {"_pt": F.col("time_s"), "_px": F.col("x_mm"), "_py": F.col("y_mm"), "_ph": F.col("heading_deg")},

@@ -6,9 +6,10 @@ previous reading, the newest pose known at a moment. A plain window over
 can hold a large share of all rows. ``scan`` instead computes every running
 value as a two-level prefix:
 
-1. rows are clustered by (key, bucket), where the bucket is a coarse slice of
-   the run's order (a time or sequence range), and each bucket is scanned
-   locally with a window;
+1. rows are written once and then clustered by (key, bucket), where the bucket
+   is a coarse slice of the run's order (a time or sequence range), and each
+   bucket is scanned locally with a window; this is the scan's only shuffle of
+   whole rows;
 2. a per-bucket summary (totals and last values, one row per bucket, computed
    with partial aggregation) is scanned across the buckets of a key;
 3. the carried summary is joined back and combined with the local values.
@@ -50,16 +51,16 @@ def seq_bucket(seq: str | Column, rows: int = SEQ_BUCKET_ROWS) -> Column:
 
 
 def cluster(df: DataFrame, keys: Iterable[str], bucket: str = BUCKET) -> DataFrame:
-    """Hash-partition rows on (keys, bucket), the layout every scan expects."""
+    """Hash-partition rows on (keys, bucket), for several steps that need them so."""
     return df.repartition(*keys, bucket)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
-    A reliable checkpoint cuts the lineage (a lost executor re-reads the files
-    instead of recomputing every earlier stage) and keeps the partitioning, so
-    the later windows and aggregates on (key, bucket) need no new shuffle.
+    A reliable checkpoint cuts the lineage: a lost executor re-reads the files
+    instead of recomputing every earlier stage. Rows are written as they lie,
+    since what is read back has to be shuffled for a window in any case.
     """
     from doorscope.session import checkpoint_dir
 
@@ -113,7 +114,7 @@ def scan(
     # The local scan and the bucket summary both read the clustered input. The
     # optimizer prunes the two branches differently, so without materializing
     # it every chained scan would recompute all earlier scans once per branch.
-    staged = materialize(cluster(staged, keys, bucket))
+    staged = materialize(staged)
 
     local_w = Window.partitionBy(*keys, bucket).orderBy(*_ordered(order, descending))
     incl = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorscope.functions.pose import default_pose
-from doorscope.operators.ordered import BUCKET, TIME_BUCKET_S, cluster, scan
+from doorscope.operators.ordered import BUCKET, TIME_BUCKET_S, scan
 from doorscope.operators.signals import is_right_bump, t_us
 from doorscope.sources.tables import distinct_runs
 
@@ -99,7 +99,7 @@ def telemetry_snapshots(distinct: DataFrame, runs: DataFrame, ir_doors: DataFram
         F.lit(None).cast(events.schema["_pose"].dataType).alias("_pose"),
     )
     merged = events.unionByName(doors).unionByName(ticks)
-    merged = cluster(merged.withColumn(BUCKET, F.floor(F.col("_t") / F.lit(TIME_BUCKET_S * 1_000_000)).cast("long")), ["run_id"])
+    merged = merged.withColumn(BUCKET, F.floor(F.col("_t") / F.lit(TIME_BUCKET_S * 1_000_000)).cast("long"))
     state = scan(
         merged, ["run_id"], ["_t", "_rank", "_o"],
         sums={"bumps": F.col("_rb"), "doors": F.col("_door")},

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorscope.operators import mission, signals
+from doorscope.operators.ordered import materialize
 from doorscope.session import job_dir
 from doorscope.sources.tables import distinct_signals, load
 
 
 def _mission(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = signals.signal_state(distinct_signals(load(spark, data_dir, "signals")))
-    return mission.mission_state(state, load(spark, data_dir, "runs"))
+    own = mission.mission_signals(load(spark, data_dir, "signals"), load(spark, data_dir, "runs"))
+    return signals.signal_state(distinct_signals(own))
 
 
 def active_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,7 @@ def pid_saturation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _status(m: DataFrame) -> DataFrame:
-    phases = mission.mission_phases(m)
+def _status(m: DataFrame, phases: DataFrame) -> DataFrame:
     trace = mission.pid_trace(phases, m).select("run_id", "seq", "correction", "left_speed", "right_speed")
     return phases.join(trace, ["run_id", "seq"], "left").select(
         "run_id", "seq", "ts", "side", "phase", "doors", "correction", "left_speed", "right_speed"
@@ -54,7 +54,8 @@ def _status(m: DataFrame) -> DataFrame:
 
 def mission_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tick status as the robot prints it: phase, side, doors, steering, speeds."""
-    return _status(_mission(spark, data_dir))
+    m = _mission(spark, data_dir)
+    return _status(m, materialize(mission.mission_phases(m)))
 
 
 def mission_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def mission_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "mission_replay")
     m = _mission(spark, data_dir)
-    phases = mission.mission_phases(m).checkpoint()
-    status = _status(m)
+    phases = materialize(mission.mission_phases(m))
+    status = _status(m, phases)
     status.write.mode("error").parquet(f"{out}/status")
     per_run = phases.groupBy("run_id").agg(
         F.max(F.when(F.col("side") == "right", F.col("doors"))).alias("doors_right"),

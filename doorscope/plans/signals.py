@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorscope.functions.control import COLLECTOR_SPEEDS, proportional_correction, wheel_speeds
+from doorscope.functions.ir import channel, is_ir_sample
 from doorscope.functions.pose import default_pose, without_default
 from doorscope.operators import cpt, detect, inference, signals
 from doorscope.operators.features import features_of_log_rows
@@ -182,10 +183,11 @@ def door_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ir_steering_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection robot's proportional steering from every raw right IR reading."""
     collector = distinct_runs(load(spark, data_dir, "runs")).filter(F.col("program") == "collector")
-    state = _state(spark, data_dir).filter(F.col("kind") == "ir").join(collector.select("run_id"), "run_id")
+    readings = _distinct(spark, data_dir).filter(F.col("kind") == "ir").join(collector.select("run_id"), "run_id")
+    readings = readings.withColumn("reading", F.when(is_ir_sample("kind", "sensors"), channel("sensors", "right")))
     correction = proportional_correction("reading")
     left, right = wheel_speeds(correction, COLLECTOR_SPEEDS)
-    return state.select(
+    return readings.select(
         "run_id", "seq", F.col("reading").alias("distance"), correction.alias("correction"),
         left.alias("left_speed"), right.alias("right_speed"),
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorscope.operators.ordered import BUCKET, cluster, scan, seq_bucket
+from doorscope.operators.ordered import BUCKET, scan, seq_bucket
 from doorscope.schemas import DISPLAY_NAMES, LEARNER_NAMES, TELEMETRY_NAMES
 
 VERDICT_NAMES = "names"
@@ -118,7 +118,7 @@ def parse_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = classify_lines(current, headers).filter("is_data").join(
         headers.select("upload_id", "path"), "upload_id"
     )
-    staged = cluster(classified.withColumn(BUCKET, seq_bucket("line_no")), ["path"])
+    staged = classified.withColumn(BUCKET, seq_bucket("line_no"))
     numbered = scan(staged, ["path"], ["line_no"], sums={"seq": F.lit(1).cast("long")})
     fields = F.col("_fields")
     cols = []
