@@ -1,5 +1,5 @@
 """Structured Streaming versions of the ingest, feature and sequential jobs.
 
 ``jobs`` builds the streaming queries; ``stateful`` holds the per-run state
-machines they run with ``applyInPandasWithState``.
+machines they run with ``transformWithStateInPandas``.
 """
