@@ -29,7 +29,7 @@ def fit_ir_calibration(cleaned: DataFrame, devices: DataFrame) -> DataFrame:
     return fitted.withColumn("ir_b", ir_b).select(
         "device_id",
         "rows",
-        F.round(F.col("ir") - F.col("distance") * F.col("ir_b"), 2).alias("ir_a"),
+        (F.round(F.col("ir") - F.col("distance") * F.col("ir_b"), 2) + 0.0).alias("ir_a"),  # never a negative zero
         "ir_b",
         F.when(F.col("ir_b").isNotNull(), F.round(F.sqrt(F.greatest(left, F.lit(0.0))), 2)).alias("rmse"),
     )

@@ -14,7 +14,7 @@ lines AS (
            min(ir) < max(ir) AND min(distance) < max(distance) AS varied
     FROM device_rows GROUP BY device_id
 )
-SELECT device_id, rows, any_value(CASE WHEN varied THEN round(-height / slope, 2) END) AS ir_a,
+SELECT device_id, rows, any_value(CASE WHEN varied THEN round(-height / slope, 2) + 0.0 END) AS ir_a,
        any_value(CASE WHEN varied THEN 1 / slope END) AS ir_b,
        CASE WHEN any_value(varied) THEN round(sqrt(avg((distance - slope * ir - height) ^ 2)), 2) END AS rmse
 FROM lines JOIN device_rows USING (device_id)
