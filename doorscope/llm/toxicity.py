@@ -98,7 +98,7 @@ class Measures:
             general / n, float(general), learned / n, float(learned), near / n, hidden / n, float(hidden),
             upper / max(lower + upper, 1), marks / chars, digits / chars, text.count("!") / chars, inside / n,
             float(np.log1p(len(found))),
-        ]
+        ]
 
 
 class ToxicityModel:
