@@ -20,9 +20,9 @@ def test_chances_sum_to_one():
         model.update(x, 1.0, seen, seen_places)
     assert seen.sum() == 3 * len(text)
     for last, skipped in ((-1, -1), (5, -1), (2999, 7), (4000, 2000)):
-        every = np.arange(3000 + 32, dtype=np.int32)  # the last 32 stand for unseen words of each ending
+        every = np.arange(3000 + maxent_lm.ENDINGS, dtype=np.int32)  # the last ones stand for unseen words of each ending
         x = maxent_lm.Contexts(every, np.full_like(every, last), np.full_like(every, skipped))
-        parts = np.where(every < 1024, 1, np.append(counts + 1, np.ones(32)))
+        parts = np.where(every < 1024, 1, np.append(counts + 1, np.ones(maxent_lm.ENDINGS)))
         assert (10 ** model.log10(x) * parts).sum() == pytest.approx(1, abs=1e-4)
 
 
