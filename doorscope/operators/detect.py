@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorscope.functions.categories import is_number
 from doorscope.functions.ir import channel, has_channels
-from doorscope.operators.ordered import debounce, scan
+from doorscope.operators.ordered import debounce
 from doorscope.operators.signals import scored_samples, t_us
 from doorscope.sources.tables import distinct_runs
 
@@ -25,26 +25,21 @@ COLLISION_DOOR_COOLDOWN_US = 20_000_000
 FRONT_SAMPLE_EVERY_US = 5_000_000
 
 
-def _numbered(accepted: DataFrame, name: str) -> DataFrame:
-    """Number accepted events 1, 2, ... within each run in seq order."""
-    return scan(accepted, ["run_id"], ["seq"], sums={name: F.col("accepted").cast("long")})
-
-
 def detect_doors_ir(state: DataFrame, cooldown_us: int = IR_DOOR_COOLDOWN_US) -> DataFrame:
     """Accepted IR doors: run_id, door_no, seq, ts, reading, score (bucket kept)."""
     candidates = scored_samples(state).filter("candidate").withColumn("_t", t_us())
     flagged = debounce(candidates, ["run_id"], "_t", "seq", cooldown_us)
-    doors = _numbered(flagged.filter("accepted"), "door_no")
-    return doors.select("run_id", "door_no", "seq", "ts", "reading", "score", "_bucket")
+    doors = flagged.filter("accepted")
+    return doors.select("run_id", F.col("n_accepted").alias("door_no"), "seq", "ts", "reading", "score", "_bucket")
 
 
 def detect_doors_collision(distinct: DataFrame, cooldown_us: int = COLLISION_DOOR_COOLDOWN_US) -> DataFrame:
     """Every collision with the door it belongs to and whether it starts one."""
     collisions = distinct.filter(F.col("kind") == "bump").withColumn("_t", t_us())
     flagged = debounce(collisions, ["run_id"], "_t", "seq", cooldown_us)
-    numbered = _numbered(flagged, "door_no")
-    return numbered.select(
-        "run_id", "seq", "ts", "bump_side", "door_no", F.col("accepted").alias("new_door")
+    return flagged.select(
+        "run_id", "seq", "ts", "bump_side",
+        F.col("n_accepted").alias("door_no"), F.col("accepted").alias("new_door"),
     )
 
 
@@ -64,5 +59,5 @@ def sample_front_distance(
         .withColumn("front", front)
     )
     flagged = debounce(candidates, ["run_id"], "_t", "seq", every_us, inclusive=True, seed_us="_t0")
-    samples = _numbered(flagged.filter("accepted"), "sample_no")
-    return samples.select("run_id", "sample_no", "seq", "ts", "front")
+    samples = flagged.filter("accepted")
+    return samples.select("run_id", F.col("n_accepted").alias("sample_no"), "seq", "ts", "front")

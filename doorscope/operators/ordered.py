@@ -17,10 +17,12 @@ value as a two-level prefix:
 The result is exact and each task only holds one bucket.
 
 ``debounce`` implements a cooldown counted from the last *accepted* event,
-which is neither a session window nor a lag. A run is split wherever two
-consecutive candidates are further apart than the cooldown (the later one is
-then always accepted, whatever happened before), and each piece is folded
-with ``aggregate`` inside the JVM.
+which is neither a session window nor a lag. What is accepted in a bucket only
+depends on the last event accepted before it, and few of the bucket's events can
+be the first accepted one. So each bucket works out where each of these would
+lead, a short summary per bucket is followed through a run, and then every
+bucket knows its start. No more than one bucket's events ever meet in one place,
+even in a run that never pauses.
 """
 
 from __future__ import annotations
@@ -188,6 +190,28 @@ def previous(
     return out.drop(*wrapped)
 
 
+def _exits(events: Column) -> Column:
+    """For each event that can be a bucket's first accepted one: its time, and that of the last accepted after it.
+
+    ``events`` are in order; ``next`` is the position of the first one beyond the
+    event's cooldown. Following all links at once doubles their reach each time.
+    """
+    size = F.size(events)
+    links = F.transform(events, lambda e, i: F.when(e["next"] < size, e["next"]).otherwise(i))
+    ends = F.aggregate(
+        F.sequence(F.lit(0), F.ceil(F.log2(size)).cast("int")),
+        links,
+        lambda reached, _: F.transform(reached, lambda i: F.get(reached, i)),
+    )
+    # An event before the bucket can hold back no more than the first one's cooldown would.
+    n = F.get(events, F.lit(0))["next"] + 1
+    firsts = F.arrays_zip(F.slice(events, 1, n).alias("event"), F.slice(ends, 1, n).alias("end"))
+    return F.transform(
+        firsts,
+        lambda x: F.struct(x["event"]["t"].alias("t"), F.get(events, x["end"])["t"].alias("last")),
+    )
+
+
 def debounce(
     events: DataFrame,
     keys: list[str],
@@ -204,53 +228,67 @@ def debounce(
     An event is accepted when no event was accepted before it, or when its time
     is more than ``cooldown_us`` after the last accepted one (at least that far
     with ``inclusive``). Rejected events never restart the clock. With
-    ``seed_us`` (a column of the events) the clock starts at that time as if an
-    event had been accepted there; the seed itself is not an output row.
+    ``seed_us`` (a column of the events, the same throughout a key) the clock
+    starts at that time as if an event had been accepted there; the seed itself
+    is not an output row. Times must never decrease along ``order``.
 
-    Returns the events with a boolean ``accepted`` column.
+    Returns the events with a boolean ``accepted`` and ``n_accepted``, the number
+    of the key's events accepted so far, this one included.
     """
-    prev = previous(events, keys, [order], {"_prev_t": F.col(t_us)}, bucket)
-    if seed_us is not None:
-        prev = prev.withColumn("_prev_t", F.coalesce(F.col("_prev_t"), F.col(seed_us)))
-    gap = F.col(t_us) - F.col("_prev_t")
-    far = gap >= cooldown_us if inclusive else gap > cooldown_us
-    starts = prev.withColumn("_seg_start", (F.col("_prev_t").isNull() | far).cast("long"))
-    segmented = scan(starts, keys, [order], sums={"_seg": F.col("_seg_start")}, bucket=bucket)
-
-    # Fold each segment in order. Segment 0 only exists with a seed and starts
-    # from the seed time; every other segment starts with an accepted event.
-    # Whole rows travel through the fold, so no join back to the events is needed.
-    payload = [c for c in segmented.columns if c not in ("_prev_t", "_seg_start", "_seg", order, t_us)]
-    init_last = (
-        F.when(F.col("_seg") == 0, F.first(seed_us)).cast("long")
-        if seed_us is not None
-        else F.lit(None).cast("long")
+    held = cooldown_us - 1 if inclusive else cooldown_us
+    seed = F.col(seed_us) if seed_us else F.lit(None)
+    events = materialize(events)
+    reach = Window.partitionBy(*keys, bucket).orderBy(t_us).rangeBetween(Window.unboundedPreceding, held)
+    event = F.struct(
+        F.col(order).alias("o"), F.col(t_us).alias("t"), F.count("*").over(reach).cast("int").alias("next")
     )
-    row = F.struct(F.col(order).alias("_o"), F.col(t_us).alias("_t"), *[F.col(c) for c in payload])
-    grouped = segmented.groupBy(*keys, "_seg").agg(
-        F.array_sort(F.collect_list(row)).alias("_ev"), init_last.alias("_init")
+    slices = materialize(
+        events.select(*keys, bucket, event.alias("_event"), seed.cast("long").alias("_seed"))
+        .groupBy(*keys, bucket)
+        .agg(F.array_sort(F.collect_list("_event")).alias("_events"), F.first("_seed").alias("_seed"))
+        .withColumn("_exits", _exits(F.col("_events")))
     )
 
-    def step(state: Column, ev: Column) -> Column:
-        gap_ev = ev["_t"] - state["last"]
-        ok = state["last"].isNull() | (gap_ev >= cooldown_us if inclusive else gap_ev > cooldown_us)
+    def free(last: Column, e: Column) -> Column:
+        return last.isNull() | (e["t"] - last > held)
+
+    # The last time accepted before each bucket, from one short summary per bucket.
+    def follow(state: Column, x: Column) -> Column:
+        first = F.get(F.filter(x["_exits"], lambda e: free(state["last"], e)), F.lit(0))
+        return F.struct(
+            F.coalesce(first["last"], state["last"]).alias("last"),
+            F.array_append(state["before"], state["last"]).alias("before"),
+        )
+
+    none = F.array().cast("array<bigint>")
+    runs = slices.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(bucket).alias("b"), "_exits"))).alias("_all"),
+        F.first("_seed").alias("_seed"),
+    )
+    start = F.struct(F.col("_seed").alias("last"), none.alias("before"))
+    before = F.aggregate("_all", start, follow)["before"]
+    starts = runs.select(
+        *keys, F.explode(F.arrays_zip(F.col("_all")["b"].alias("b"), before.alias("last"))).alias("_at")
+    ).select(*keys, F.col("_at.b").alias(bucket), F.col("_at.last").alias("_last"))
+
+    def accept(state: Column, e: Column) -> Column:
+        ok = free(state["last"], e)
         return F.struct(
-            F.when(ok, ev["_t"]).otherwise(state["last"]).alias("last"),
-            F.array_append(state["flags"], ok).alias("flags"),
+            F.when(ok, e["t"]).otherwise(state["last"]).alias("last"),
+            F.when(ok, F.array_append(state["found"], e["o"])).otherwise(state["found"]).alias("found"),
         )
 
-    folded = grouped.select(
-        "_ev",
-        F.aggregate(
-            "_ev",
-            F.struct(F.col("_init").alias("last"), F.array().cast("array<boolean>").alias("flags")),
-            step,
-        )["flags"].alias("_flags"),
+    found = F.aggregate("_events", F.struct(F.col("_last").alias("last"), none.alias("found")), accept)["found"]
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    accepted = (
+        slices.join(starts, [*keys, bucket])
+        .select(*keys, bucket, found.alias("_found"))
+        .withColumn("_earlier", F.coalesce(F.sum(F.size("_found")).over(earlier), F.lit(0)))
     )
-    exploded = folded.select(F.explode(F.arrays_zip("_ev", "_flags")).alias("_e"))
-    return exploded.select(
-        F.col("_e")["_ev"]["_o"].alias(order),
-        F.col("_e")["_ev"]["_t"].alias(t_us),
-        *[F.col("_e")["_ev"][c].alias(c) for c in payload],
-        F.col("_e")["_flags"].alias("accepted"),
+    so_far = F.size(F.filter("_found", lambda o: o <= F.col(order)))
+    return (
+        events.join(accepted, [*keys, bucket])
+        .withColumn("accepted", F.array_contains("_found", F.col(order)))
+        .withColumn("n_accepted", F.col("_earlier") + so_far)
+        .drop("_found", "_earlier")
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from doorscope.operators.ordered import BUCKET, debounce, previous, scan
@@ -96,6 +98,22 @@ def test_debounce_counts_from_last_accepted(spark):
             assert [got[(key, s)] for s, _ in items] == flags
 
 
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_debounce_of_a_run_that_never_pauses(spark, inclusive):
+    """Every event lies within the cooldown of the one before, over many buckets, some of them with one event."""
+    rnd = random.Random(9)
+    rows, t = [], 0
+    for seq in range(1500):
+        t += rnd.choice([0, 1, 1, 2, 3]) if seq % 300 < 250 else 19
+        rows.append((1, seq, t, t // 40, -3))
+    df = spark.createDataFrame(rows, f"k long, seq long, t long, {BUCKET} long, seed long")
+    for seed in (None, "seed"):
+        found = debounce(df, ["k"], "t", "seq", 20, inclusive=inclusive, seed_us=seed).orderBy("seq").collect()
+        flags = _brute_debounce([r[2] for r in rows], 20, inclusive, seed and -3)
+        assert [r["accepted"] for r in found] == flags
+        assert [r["n_accepted"] for r in found] == list(itertools.accumulate(map(int, flags)))
+
+
 def test_debounce_with_seed_time(spark):
     rows = [(1, 0, 3, 0, 0), (1, 1, 6, 0, 0), (1, 2, 12, 0, 0), (2, 0, 50, 0, 40)]
     df = spark.createDataFrame(rows, f"k long, seq long, t long, {BUCKET} long, seed long")
