@@ -14,16 +14,16 @@ Rules, per run in ``seq`` order:
   later tick are ``Stopped``. A fourth door means the test never holds again
   (``overshoot``).
 
-The state only changes at collisions and at trigger ticks, so the state
-machine is folded over a run's collisions alone (a few per minute), each
-carrying its trigger candidate: the first active tick at least 8 s later,
-found with a backward-ordered as-of scan. Ticks are then labelled with an
-as-of scan over the resulting state changes.
+Any collision restarts the timer while it matters, so the timer is simply the
+latest collision. A side therefore needs no state machine: its doors are the
+collisions that a cooldown accepts, and its end is the first active tick that
+sees three doors and the latest collision at least 8 s ago. The left side is the
+same computation over what follows the switch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorscope.functions.control import (
@@ -40,7 +40,7 @@ from doorscope.functions.control import (
     wheel_speeds,
 )
 from doorscope.functions.ir import channel, usable
-from doorscope.operators.ordered import BUCKET, previous, scan, time_bucket
+from doorscope.operators.ordered import BUCKET, debounce, materialize, previous, scan
 from doorscope.operators.signals import t_us
 from doorscope.sources.tables import distinct_runs
 
@@ -72,110 +72,46 @@ def active_ticks(mission: DataFrame) -> DataFrame:
     )
 
 
-def _trigger_candidates(ticks: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Each collision with the first active tick at least 8 s after it."""
-    probes = collisions.select(
-        "run_id", (F.col("_t") + F.lit(QUIET_US)).alias("_v"), F.lit(0).alias("_rank"), "seq",
-        F.lit(None).cast("struct<seq:bigint>").alias("_tick"),
+def _side(ticks: DataFrame, collisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One side's ticks with the doors counted before them, and each run's tick that ends the side (``_end``)."""
+    counted = debounce(collisions, ["run_id"], "_t", "seq", DOOR_COOLDOWN_US)
+    rows = ticks.unionByName(
+        counted.select("run_id", "seq", BUCKET, F.struct("n_accepted", "_t").alias("_hit")), allowMissingColumns=True
     )
-    active = ticks.filter("active").select(
-        "run_id", t_us().alias("_v"), F.lit(1).alias("_rank"), "seq", F.struct("seq").alias("_tick"),
+    seen = scan(rows, ["run_id"], ["seq"], lasts={"_latest": F.col("_hit")}).filter(F.col("_hit").isNull())
+    doors = F.coalesce("_latest.n_accepted", F.lit(0)).cast("long")
+    quiet = t_us() - F.col("_latest._t") >= QUIET_US
+    done = F.col("active") & (F.col("doors") == DOORS_PER_SIDE) & quiet
+    known = materialize(
+        seen.withColumn("doors", doors).withColumn("_done", done).drop("_hit", "_latest")
     )
-    merged = probes.unionByName(active).withColumn(BUCKET, time_bucket(F.timestamp_micros("_v")))
-    found = scan(
-        merged, ["run_id"], ["_v", "_rank", "seq"], lasts={"_next": F.col("_tick")}, descending=True,
-    ).filter(F.col("_rank") == 0)
-    return collisions.join(found.select("run_id", "seq", F.col("_next")["seq"].alias("_trig")), ["run_id", "seq"], "left")
+    return known.drop("_done"), known.filter("_done").groupBy("run_id").agg(F.min("seq").alias("_end"))
 
 
-def _as_col(v: str | Column) -> Column:
-    return F.lit(v) if isinstance(v, str) else v
-
-
-def _event(seq: Column, at_side: str | Column, at_doors: Column, at_phase: str, side: str | Column,
-           doors: Column, phase: str, over: Column) -> Column:
-    return F.struct(
-        seq.cast("long").alias("seq"), _as_col(at_side).alias("at_side"), at_doors.cast("long").alias("at_doors"),
-        F.lit(at_phase).alias("at_phase"), _as_col(side).alias("side"), doors.cast("long").alias("doors"),
-        F.lit(phase).alias("phase"), over.alias("over"),
-    )
-
-
-EVENT_TYPE = (
-    "struct<seq:bigint,at_side:string,at_doors:bigint,at_phase:string,side:string,"
-    "doors:bigint,phase:string,over:boolean>"
-)
-
-
-def _fold(s: Column, c: Column) -> Column:
-    """One collision step of the state machine, firing a pending trigger first."""
-    empty = F.array().cast(f"array<{EVENT_TYPE}>")
-    fire = ~s["stopped"] & (s["doors"] == DOORS_PER_SIDE) & s["trig"].isNotNull() & (s["trig"] < c["seq"])
-    to_left = fire & (s["side"] == "right")
-    to_stop = fire & (s["side"] == "left")
-    three = F.lit(DOORS_PER_SIDE)
-    ev_fire = (
-        F.when(to_left, F.array(_event(s["trig"], "right", three, SWITCHING, "left", F.lit(0), WALL_FOLLOWING, F.lit(False))))
-        .when(to_stop, F.array(_event(s["trig"], "left", three, STOPPED, "left", three, STOPPED, F.lit(False))))
-        .otherwise(empty)
-    )
-    side1 = F.when(to_left, F.lit("left")).otherwise(s["side"])
-    doors1 = F.when(to_left, F.lit(0).cast("long")).otherwise(s["doors"])
-    last1 = F.when(to_left, F.lit(None).cast("long")).otherwise(s["last"])
-    trig1 = F.when(fire, F.lit(None).cast("long")).otherwise(s["trig"])
-    stopped1 = s["stopped"] | to_stop
-    over1 = F.when(to_left, F.lit(False)).otherwise(s["over"])
-    live = ~stopped1 & ~c["end"]
-    new_door = live & (last1.isNull() | ((c["t"] - last1) > DOOR_COOLDOWN_US))
-    doors2 = F.when(new_door, doors1 + 1).otherwise(doors1)
-    last2 = F.when(new_door, c["t"]).otherwise(last1)
-    trig2 = F.when(live & (doors2 == DOORS_PER_SIDE), c["trig"]).otherwise(trig1)
-    over2 = over1 | (live & (doors2 > DOORS_PER_SIDE))
-    ev_c = F.when(live, F.array(_event(c["seq"], side1, doors2, WALL_FOLLOWING, side1, doors2, WALL_FOLLOWING, over2))).otherwise(empty)
-    return F.struct(
-        side1.alias("side"), doors2.cast("long").alias("doors"), last2.alias("last"), trig2.alias("trig"),
-        stopped1.alias("stopped"), over2.alias("over"), F.concat(s["ev"], ev_fire, ev_c).alias("ev"),
+def _labelled(ticks: DataFrame, side: str, end_phase: str) -> DataFrame:
+    """Ticks of one side with its phases; from ``_end`` on they have ``end_phase`` and the doors stay."""
+    ended = F.coalesce(F.col("seq") >= F.col("_end"), F.lit(False))
+    return ticks.select(
+        "run_id", "seq", "ts", F.lit(side).alias("side"),
+        F.when(ended, end_phase).otherwise(WALL_FOLLOWING).alias("phase"),
+        F.when(ended, F.lit(DOORS_PER_SIDE)).otherwise(F.col("doors")).cast("long").alias("doors"),
+        (~ended & (F.col("doors") > DOORS_PER_SIDE)).alias("overshoot"), "active", BUCKET,
     )
 
 
 def mission_phases(mission: DataFrame) -> DataFrame:
     """Side, phase, door count and overshoot of every tick (bucket kept)."""
-    ticks = active_ticks(mission)
+    ticks = active_ticks(mission).select("run_id", "seq", "ts", "active", BUCKET)
     collisions = mission.filter(F.col("kind") == "bump").select("run_id", "seq", t_us().alias("_t"), BUCKET)
-    with_trig = _trigger_candidates(ticks, collisions)
-    item = F.struct(
-        F.col("seq").alias("seq"), F.col("_t").alias("t"), F.col("_trig").alias("trig"), F.lit(False).alias("end")
-    )
-    per_run = with_trig.groupBy("run_id").agg(F.array_sort(F.collect_list(item)).alias("_cs"))
-    end = F.struct(
-        F.lit(2**63 - 1).cast("long").alias("seq"), F.lit(None).cast("long").alias("t"),
-        F.lit(None).cast("long").alias("trig"), F.lit(True).alias("end"),
-    )
-    init = F.struct(
-        F.lit("right").alias("side"), F.lit(0).cast("long").alias("doors"), F.lit(None).cast("long").alias("last"),
-        F.lit(None).cast("long").alias("trig"), F.lit(False).alias("stopped"), F.lit(False).alias("over"),
-        F.array().cast(f"array<{EVENT_TYPE}>").alias("ev"),
-    )
-    folded = per_run.select("run_id", F.aggregate(F.concat("_cs", F.array(end)), init, _fold)["ev"].alias("_ev"))
-    events = folded.select("run_id", F.inline("_ev")).select(
-        "run_id", "seq", F.lit(0).alias("_rank"), F.struct("seq", "at_side", "at_doors", "at_phase", "side", "doors", "phase", "over").alias("_state"),
-    )
-    # Events carry no ts; a collision's or tick's bucket is looked up from its row.
-    rows_bucket = mission.select("run_id", "seq", BUCKET)
-    events = events.join(rows_bucket, ["run_id", "seq"])
-    tick_rows = ticks.select("run_id", "seq", F.lit(1).alias("_rank"), F.lit(None).cast(EVENT_TYPE).alias("_state"), BUCKET)
-    labelled = scan(
-        events.unionByName(tick_rows), ["run_id"], ["seq", "_rank"], lasts={"_last": F.col("_state")},
-    ).filter(F.col("_rank") == 1)
-    st = F.col("_last")
-    at = st["seq"] == F.col("seq")
-    side = F.coalesce(F.when(at, st["at_side"]).otherwise(st["side"]), F.lit("right"))
-    phase = F.coalesce(F.when(at, st["at_phase"]).otherwise(st["phase"]), F.lit(WALL_FOLLOWING))
-    doors = F.coalesce(F.when(at, st["at_doors"]).otherwise(st["doors"]), F.lit(0).cast("long"))
-    over = F.coalesce(F.when(at, F.lit(False)).otherwise(st["over"]), F.lit(False))
-    return labelled.join(ticks.select("run_id", "seq", "ts", "active"), ["run_id", "seq"]).select(
-        "run_id", "seq", "ts", side.alias("side"), phase.alias("phase"), doors.cast("long").alias("doors"),
-        over.alias("overshoot"), "active", BUCKET,
+    right, switches = _side(ticks, collisions)
+
+    def after_switch(rows: DataFrame) -> DataFrame:
+        return rows.join(switches, "run_id").filter(F.col("seq") > F.col("_end")).drop("_end")
+
+    left, stops = _side(after_switch(right.drop("doors")), after_switch(collisions))
+    before = right.join(switches, "run_id", "left").filter(F.col("_end").isNull() | (F.col("seq") <= F.col("_end")))
+    return _labelled(before, "right", SWITCHING).unionByName(
+        _labelled(left.join(stops, "run_id", "left"), "left", STOPPED)
     )
 
 

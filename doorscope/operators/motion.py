@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorscope.operators.ordered import BUCKET, previous, scan, seq_bucket
+from doorscope.operators.ordered import BUCKET, materialize, previous, scan, seq_bucket
 
 # Distance travelled past a door onset before it counts as passed, in mm.
 PASSED_BEHIND_MM = 100.0
@@ -18,6 +18,8 @@ PATH_BUCKET_MM = 1_000_000
 def path_length(features: DataFrame, across_gaps: bool = False) -> DataFrame:
     """Add ``path_units`` and ``path_mm``: running straight-line distance along positioned rows.
 
+    ``step_units`` is what the row itself adds.
+
     A row without x or y repeats the previous total (0 before any). The next row
     with a position counts no step, as if the robot had been carried there, or
     with ``across_gaps`` the step from the last known position.
@@ -29,38 +31,34 @@ def path_length(features: DataFrame, across_gaps: bool = False) -> DataFrame:
     else:
         prev = previous(staged, ["run_id"], ["seq"], {"_from": here})
     away = F.hypot(F.col("x_mm") - F.col("_from.x_mm"), F.col("y_mm") - F.col("_from.y_mm"))
-    step = F.coalesce(F.round(away * PATH_UNITS_PER_MM), F.lit(0.0))
-    summed = scan(prev, ["run_id"], ["seq"], sums={"path_units": step.cast("long")})
+    step = F.coalesce(F.round(away * PATH_UNITS_PER_MM), F.lit(0.0)).cast("long")
+    summed = scan(prev.withColumn("step_units", step), ["run_id"], ["seq"], sums={"path_units": F.col("step_units")})
     return summed.withColumn("path_mm", F.col("path_units") / PATH_UNITS_PER_MM).drop("_from")
 
 
 def passed_door(features: DataFrame, behind_mm: float = PASSED_BEHIND_MM, across_gaps: bool = False) -> DataFrame:
-    """Flag the first row whose path is at least ``behind_mm`` beyond a door onset.
+    """Flag the first row whose path is at least ``behind_mm`` (over 0) beyond a door onset.
 
-    ``c`` counts the run's onset rows whose path is at most this row's path
-    minus ``behind_mm``; a row is ``passed`` when ``c`` rose since the previous
-    row. The count is a running sum over onsets and rows merged in path order
-    (onsets first on ties), so it is exact and stays parallel on long runs.
+    A row is ``passed`` when an onset lies in the stretch that its own step has
+    brought ``behind_mm`` behind the robot. Onsets and moving rows are merged in
+    path order (onsets first on ties), which gives each row the newest onset
+    behind it. Rows without a step pass nothing and stay out of the merge, so a
+    robot that stands still for long doesn't fill one bucket.
     """
-    paths = path_length(features, across_gaps).select("run_id", "seq", "door", "path_units", "path_mm", BUCKET)
-    rows = paths.select(
-        "run_id", "seq", (F.col("path_units") - F.lit(round(behind_mm * PATH_UNITS_PER_MM))).alias("_v"),
-        F.lit(1).alias("_rank"), F.lit(0).alias("_onset"),
-    )
-    onsets = paths.filter("door").select(
-        "run_id", "seq", F.col("path_units").alias("_v"), F.lit(0).alias("_rank"), F.lit(1).alias("_onset"),
+    paths = materialize(
+        path_length(features, across_gaps).select("run_id", "seq", "door", "path_units", "step_units", "path_mm")
     )
-    merged = rows.unionByName(onsets).withColumn(
+    behind = F.col("path_units") - F.lit(round(behind_mm * PATH_UNITS_PER_MM))
+    moving = paths.filter("step_units > 0").select("run_id", "seq", "path_mm", "step_units", behind.alias("_v"))
+    onsets = paths.filter("door").select("run_id", F.col("path_units").alias("_v")).distinct()
+    merged = moving.unionByName(onsets, allowMissingColumns=True).withColumn(
         "_pb", F.floor(F.col("_v") / F.lit(PATH_BUCKET_MM * PATH_UNITS_PER_MM)).cast("long")
     )
-    counted = scan(
-        merged, ["run_id"], ["_v", "_rank", "seq"],
-        sums={"c": F.col("_onset").cast("long")}, bucket="_pb",
-    ).filter(F.col("_rank") == 1).select("run_id", "seq", "c")
-    with_c = paths.join(counted, ["run_id", "seq"], "left")
-    prev = previous(with_c, ["run_id"], ["seq"], {"_prev_c": F.col("c")})
-    passed = F.col("c") > F.coalesce(F.col("_prev_c"), F.lit(0))
-    return prev.select("run_id", "seq", "path_mm", passed.alias("passed"))
+    onset = F.when(F.col("seq").isNull(), F.col("_v"))
+    known = scan(merged, ["run_id"], ["_v", "seq"], lasts={"_onset": onset}, bucket="_pb").filter("seq IS NOT NULL")
+    passed = F.coalesce(F.col("_onset") > F.col("_v") - F.col("step_units"), F.lit(False))
+    still = paths.filter("step_units = 0").select("run_id", "seq", "path_mm", F.lit(False).alias("passed"))
+    return known.select("run_id", "seq", "path_mm", passed.alias("passed")).unionByName(still)
 
 
 # Speed categories of motion evidence, in declared order, with their upper bounds in mm/s.
