@@ -104,6 +104,12 @@ def write_cpt_files(lines: DataFrame, out_dir: str) -> list[str]:
     return paths
 
 
+def replace_cpt_files(lines: DataFrame, out_dir: str) -> None:
+    """Write the CPT files to ``out_dir/file=<file name>/``, in place of the former ones there."""
+    in_order = lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", "text")
+    in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(out_dir)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a DataFrame as CSV files with a header line."""
     df.write.mode("error").option("header", True).csv(path)

@@ -48,7 +48,7 @@ def read_signals(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir).withWatermark("ts", LATENESS)
 
 
-def _finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Start the query, with the state store that per-run state needs, and wait until its input is used up."""
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKS_DB)
@@ -64,7 +64,7 @@ def _finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> N
 
 def _run_to_end(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
     writer = df.writeStream.format("parquet").option("path", sink)
-    _finish(df.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
+    finish(df.sparkSession, writer.partitionBy(*partition_by) if partition_by else writer, checkpoint)
 
 
 def ingest_signals(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -238,5 +238,5 @@ def telemetry_log(
         write_telemetry_logs(lines, f"{folder}/logs", replace=True)
 
     stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
-    _finish(spark, _applied(stream, stateful.Snapshots, SNAPSHOT_SCHEMA).writeStream.foreachBatch(write), checkpoint)
+    finish(spark, _applied(stream, stateful.Snapshots, SNAPSHOT_SCHEMA).writeStream.foreachBatch(write), checkpoint)
     return read_lines(spark, f"{folder}/logs").select(F.col("path").cast("long").alias("run_id"), "line_no", "text")
