@@ -138,8 +138,10 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, block: int = BLOCK) ->
     )
     blocks = F.ceil(F.col("members") / block).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
+    # Spark takes the posted rows for as few as the fingerprints, so without the hint it would broadcast them.
     cells = (
-        posted.join(shared, (F.col("mask") == F.col("m")) & (F.col("bucket") == F.col("k")))
+        posted.hint("merge")
+        .join(shared, (F.col("mask") == F.col("m")) & (F.col("bucket") == F.col("k")))
         .select("fingerprint", "mask", "bucket", own.alias("own"), blocks.alias("blocks"))
         .select(
             "fingerprint",

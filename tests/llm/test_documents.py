@@ -196,6 +196,13 @@ def test_links_match_brute_force_with_tiny_blocks(spark):
     assert {m: got.get(m, m) for m in members} == root
 
 
+def test_posted_fingerprints_are_not_broadcast(spark, capsys):
+    """Each fingerprint is posted 31 times, which Spark's estimate of the table's size leaves out."""
+    simhash.near_links(spark.range(1000).toDF("fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_encoders_match_the_library():
     words, plain = Tokenizer.from_file(WORDS), Tokenizer.from_file(BYTES)
     encoder, counter = rank_array_bpe.WordEncoder(WORDS), token_counts.TokenCounter(BYTES)
