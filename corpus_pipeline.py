@@ -37,7 +37,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the ids and of the decoded text."""
+    """Token ids of each document for training, their number, and the text that they decode to."""
     return rank_array_bpe.encode_documents(docs, tokenizer_path(rank_array_bpe.WORD_FILE))
 
 

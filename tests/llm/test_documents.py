@@ -217,6 +217,15 @@ def test_encoders_match_the_library():
         assert counter.count(text) == len(plain.encode(text, add_special_tokens=False).ids)
 
 
+def test_encoded_documents_keep_their_ids_and_text(odd_documents):
+    library = Tokenizer.from_file(WORDS)
+    texts = {r["doc_id"]: r["text"] or "" for r in odd_documents.collect()}
+    for row in rank_array_bpe.encode_documents(odd_documents, WORDS).collect():
+        ids = library.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert (row["ids"], row["n_tokens"]) == (ids, len(ids))
+        assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+
+
 def test_packing_loses_nothing(odd_documents, no_documents):
     library = Tokenizer.from_file(BYTES)
     library.encode_special_tokens = True
