@@ -10,7 +10,7 @@ with ``availableNow`` until the input present at start is consumed.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,8 +30,11 @@ from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
 
 LATENESS = "24 hours"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: What per-run state needs: a store on disk, and a bound on the packed rows that a Python worker gets at once.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+}
 
 # The state machines run in Python workers; ship their code with the query so
 # executors need not have this package installed.
@@ -40,25 +43,31 @@ cloudpickle.register_pickle_by_value(control)
 KEY = ["run_id", "seq"]
 
 
-def read_signals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The signal files of ``source_dir`` as a stream, with the event-time watermark."""
+def _arriving(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(SIGNALS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir).withWatermark("ts", LATENESS)
+    return reader.parquet(source_dir)
+
+
+def read_signals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The signal files of ``source_dir`` as a stream, with the event-time watermark."""
+    return _arriving(spark, source_dir, files_per_batch).withWatermark("ts", LATENESS)
 
 
 def finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start the query, with the state store that per-run state needs, and wait until its input is used up."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    """Start the query, with the settings that per-run state needs, and wait until its input is used up."""
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         query = writer.option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     query.awaitTermination()
 
 
@@ -102,36 +111,57 @@ def ir_features(
     return spark.read.parquet(sink)
 
 
-def _prepared(stream: DataFrame) -> DataFrame:
-    """The per-row scalars the machines need, computed in Spark."""
-    x, y, h = default_pose("x_mm", "y_mm", "heading_deg")
-    return stream.select(
-        "run_id", "seq", "ts", F.unix_micros("ts").alias("t_us"), "kind", "bump_side",
-        F.when(is_ir_sample("kind", "sensors"), channel("sensors", "right")).alias("reading"),
-        x.alias("x_mm"), y.alias("y_mm"), h.alias("heading_deg"),
-        channel("sensors", "right").alias("r_right1"), channel("sensors2", "right").alias("r_right2"),
-        channel("sensors", "left").alias("r_left1"), channel("sensors2", "left").alias("r_left2"),
-    )
+def _rows(signals: DataFrame, *columns: Column) -> DataFrame:
+    """What every machine needs of a row, and its own columns; flags are never null."""
+    return signals.select("run_id", "seq", F.unix_micros("ts").alias("t_us"), (F.col("kind") == stateful.END_KIND).alias("ended"), *columns)
+
+
+def _right_bump() -> Column:
+    return F.coalesce((F.col("kind") == "bump") & F.col("bump_side").isin("right", "both"), F.lit(False)).alias("right_bump")
 
 
-def _applied(stream: DataFrame, make, out_schema: str) -> DataFrame:
-    """The rows that a machine of each run gives, in the run's order."""
+def _reading() -> Column:
+    return F.when(is_ir_sample("kind", "sensors"), channel("sensors", "right")).cast("double").alias("reading")
+
+
+def _mission_rows(signals: DataFrame, *columns: Column) -> DataFrame:
+    kind = F.col("kind")
+    event = F.when(kind == "button", stateful.BUTTON).when(kind == "bump", stateful.BUMP).otherwise(stateful.TICK)
+    return _rows(signals.filter(kind.isin("button", "bump", "ir", stateful.END_KIND)), event.alias("event"), *columns)
+
+
+def _snapshot_rows(signals: DataFrame) -> DataFrame:
+    pose = zip(default_pose("x_mm", "y_mm", "heading_deg"), ("x_mm", "y_mm", "heading_deg"), strict=True)
+    posed = (F.col("kind") == "pose").alias("posed")
+    limit = F.col("limit_s").cast("double").alias("limit_s")
+    return _rows(signals, _right_bump(), _reading(), posed, limit, *[c.cast("double").alias(name) for c, name in pose])
+
+
+def _applied(rows: DataFrame, make, out_schema: str) -> DataFrame:
+    """The rows that a machine of each run gives, in the run's order.
+
+    Rows are packed before they are shuffled, so that the state functions get a few
+    arrays for each run and not millions of single rows.
+    """
     columns = [f.split(" ")[0] for f in out_schema.split(", ")]
-    return stream.groupBy("run_id").transformWithStateInPandas(
+    packed = rows.mapInArrow(stateful.packed, stateful.PACKED_SCHEMA)
+    timed = packed.select("run_id", "slice", "rows", F.timestamp_micros("t_us").alias("ts")).withWatermark("ts", LATENESS)
+    return timed.groupBy("run_id").transformWithStateInPandas(
         stateful.RunProcessor(make, columns), out_schema, "Append", "EventTime"
     )
 
 
-def _run_machine(stream: DataFrame, make, out_schema: str, sink: str, checkpoint: str) -> None:
-    out = _applied(stream, make, out_schema)
+def _run_machine(rows: DataFrame, make, out_schema: str, sink: str, checkpoint: str) -> None:
+    out = _applied(rows, make, out_schema)
     if "_t" in out.columns:
         out = out.withColumn("ts", F.timestamp_micros("_t")).drop("_t")
     _run_to_end(out, sink, checkpoint)
 
 
 def _with_runs(stream: DataFrame, runs: DataFrame, program: str) -> DataFrame:
-    r = distinct_runs(runs).filter(F.col("program") == program).select("run_id", "limit_s")
-    return stream.join(r, "run_id")
+    """The signals of one program's runs. End rows of other runs stay, because they move the watermark too."""
+    r = distinct_runs(runs).filter(F.col("program") == program).select("run_id", "program", "limit_s")
+    return stream.join(r, "run_id", "left").filter(F.col("program").isNotNull() | (F.col("kind") == stateful.END_KIND))
 
 
 DOORS_IR_SCHEMA = "run_id bigint, door_no bigint, seq bigint, _t bigint, reading double, score double"
@@ -149,13 +179,16 @@ SNAPSHOT_SCHEMA = (
 
 def doors_ir(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """IR doors per run, with the batch detector's rules, state kept per run."""
-    _run_machine(_prepared(read_signals(spark, source_dir, files_per_batch)), stateful.IrDoors, DOORS_IR_SCHEMA, sink, checkpoint)
+    rows = _rows(_arriving(spark, source_dir, files_per_batch), _right_bump(), _reading())
+    needed = rows.filter(F.col("ended") | F.col("right_bump") | F.col("reading").isNotNull())
+    _run_machine(needed, stateful.IrDoors, DOORS_IR_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink).select("run_id", "door_no", "seq", "ts", "reading", "score")
 
 
 def collision_doors(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Collision doors per run with the 20 s rule, state kept per run."""
-    _run_machine(_prepared(read_signals(spark, source_dir, files_per_batch)), stateful.CollisionDoors, COLLISION_SCHEMA, sink, checkpoint)
+    collisions = _arriving(spark, source_dir, files_per_batch).filter(F.col("kind").isin("bump", stateful.END_KIND))
+    _run_machine(_rows(collisions, F.col("bump_side")), stateful.CollisionDoors, COLLISION_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink).select("run_id", "seq", "ts", "bump_side", "door_no", "new_door")
 
 
@@ -163,8 +196,8 @@ def mission_phases(
     spark: SparkSession, source_dir: str, runs: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Side, phase and doors of every mission tick, state kept per run."""
-    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "wall_follower")
-    _run_machine(stream, stateful.Mission, PHASES_SCHEMA, sink, checkpoint)
+    stream = _with_runs(_arriving(spark, source_dir, files_per_batch), runs, "wall_follower")
+    _run_machine(_mission_rows(stream), stateful.Mission, PHASES_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink).select("run_id", "seq", "ts", "side", "phase", "doors", "overshoot")
 
 
@@ -172,8 +205,13 @@ def pid_trace(
     spark: SparkSession, source_dir: str, runs: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """PID steering of active wall-following ticks, integral and error kept per run and side."""
-    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "wall_follower")
-    _run_machine(stream, lambda run_id: stateful.Mission(run_id, pid=True), PID_SCHEMA, sink, checkpoint)
+    stream = _with_runs(_arriving(spark, source_dir, files_per_batch), runs, "wall_follower")
+    readings = [
+        channel(sensors, side).cast("double").alias(f"r_{side}{number}")
+        for side in ("right", "left")
+        for number, sensors in enumerate(("sensors", "sensors2"), 1)
+    ]
+    _run_machine(_mission_rows(stream, *readings), lambda run_id: stateful.Mission(run_id, pid=True), PID_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -181,7 +219,7 @@ def snapshots(
     spark: SparkSession, source_dir: str, runs: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Half-second snapshots of collector runs, empty intervals included."""
-    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
+    stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
     _run_machine(stream, stateful.Snapshots, SNAPSHOT_SCHEMA, sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -204,7 +242,7 @@ def belief_map(
     # Every micro-batch joins these, so they are worked out once.
     posteriors, walls = materialize(inference.door_posterior_table(*tables)), materialize(inference.wall_belief_table(*tables))
     behind, units = round(PASSED_BEHIND_MM * PATH_UNITS_PER_MM), PATH_UNITS_PER_MM
-    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
+    stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
     known = _applied(stream, lambda run_id: stateful.Beliefs(run_id, behind, units), BELIEFS_SCHEMA)
     scored = inference.with_beliefs(bin_features(known), posteriors, walls)
     _run_to_end(scored.select("run_id", "k", "p_door", "passed", *inference.BELIEF_COLUMNS), sink, checkpoint)
@@ -237,6 +275,6 @@ def telemetry_log(
         lines = lines.join(own.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "line_no"])
         write_telemetry_logs(lines, f"{folder}/logs", replace=True)
 
-    stream = _with_runs(_prepared(read_signals(spark, source_dir, files_per_batch)), runs, "collector")
+    stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
     finish(spark, _applied(stream, stateful.Snapshots, SNAPSHOT_SCHEMA).writeStream.foreachBatch(write), checkpoint)
     return read_lines(spark, f"{folder}/logs").select(F.col("path").cast("long").alias("run_id"), "line_no", "text")

@@ -9,18 +9,22 @@ and removes the run's state in its turn, so rows that arrive after it still
 count. With a 24 h lateness allowance and rows at most hours late, nothing is
 dropped, and the output equals the batch operators on the same rows.
 
-The machines below are the sequential definitions of the batch operators
-(cooldown detectors, mission phases, PID, snapshots, beliefs), written as small
-per-row steps over the few scalars Spark prepares for them.
+Rows travel and wait as packed arrays, one for each run and slice (``packed``),
+and the machines below take whole arrays. They are the sequential definitions of
+the batch operators (cooldown detectors, mission phases, PID, snapshots,
+beliefs); only what depends on earlier decisions is followed row by row.
 """
 
 from __future__ import annotations
 
+import io
 import math
 import pickle
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from doorscope.functions import control
@@ -28,16 +32,74 @@ from doorscope.functions import control
 END_KIND = "end"
 #: Event time that is applied at once.
 SLICE_MS = 600_000
+#: Rows that are packed together, and rows that a machine takes at once (or one slice, if that has more).
+PACKED_ROWS, APPLIED_ROWS = 200_000, 100_000
+PACKED_SCHEMA = "run_id bigint, slice bigint, t_us bigint, rows binary"
+BUTTON, BUMP, TICK = 1, 2, 3
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run and slice among neighbouring rows: the newest time, and the rows as a pickled array.
+
+    The columns are run_id, seq, t_us, ended and whatever the run's machine needs.
+    """
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= PACKED_ROWS:
+            yield _pack(waiting)
+            waiting, count = [], 0
+    if count:
+        yield _pack(waiting)
+
+
+def _pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches)
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    runs, slices = columns.pop("run_id"), columns["t_us"] // (SLICE_MS * 1000)
+    order = np.lexsort((slices, runs))
+    runs, slices = runs[order], slices[order]
+    rows = np.empty(len(order), [(name, values.dtype) for name, values in columns.items()])
+    for name, values in columns.items():
+        rows[name] = values[order]
+    starts = np.flatnonzero(np.concatenate(([len(order) > 0], (runs[1:] != runs[:-1]) | (slices[1:] != slices[:-1]))))
+    ends = np.append(starts[1:], len(order))
+    data = [pickle.dumps(rows[i:j]) for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]
+    newest = np.maximum.reduceat(rows["t_us"], starts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(runs[starts]), pa.array(slices[starts]), pa.array(newest), pa.array(data, pa.binary())],
+        ["run_id", "slice", "t_us", "rows"],
+    )
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The rows of pickled arrays that follow each other."""
+    file, parts = io.BytesIO(data), []
+    while file.tell() < len(data):
+        parts.append(pickle.load(file))
+    return np.concatenate(parts)
+
+
+def _before(first: object, values: np.ndarray) -> np.ndarray:
+    """Each value's predecessor, where ``first`` precedes them all."""
+    return np.concatenate(([first], values[:-1])) if len(values) else values
+
+
+def _known(values: np.ndarray, known: np.ndarray, first: float) -> np.ndarray:
+    """The newest known value before each row and after the last one; ``first`` where there is none."""
+    at = np.maximum.accumulate(np.concatenate(([0], np.where(known, np.arange(1, len(values) + 1), 0))))
+    return np.concatenate(([first], values))[at]
 
 
 class Machine:
-    """A per-run sequential machine: ``step`` one row, ``pause`` when all known rows have been applied."""
+    """A per-run sequential machine: applies rows in their order and gives output columns by name.
 
-    def step(self, row: dict) -> list[dict]:
-        raise NotImplementedError
+    ``pause`` says that all rows known so far have been applied with these.
+    """
 
-    def pause(self) -> list[dict]:
-        return []
+    def apply(self, rows: np.ndarray, pause: bool) -> dict:
+        raise NotImplementedError
 
 
 class IrDoors(Machine):
@@ -45,36 +107,38 @@ class IrDoors(Machine):
 
     def __init__(self, run_id):
         self.run_id = run_id
-        self.prev = None
+        self.prev = math.nan
         self.rb = []
         self.last_door = None
         self.doors = 0
 
-    def step(self, row):
-        out = []
-        if row["kind"] == "bump" and row["bump_side"] in ("right", "both"):
-            self.rb = (self.rb + [row["t_us"]])[-2:]
-        reading = row["reading"]
-        if reading is None or pd.isna(reading):
-            return out
-        jump = self.prev is not None and reading - self.prev > 20.0
-        self.prev = reading
-        b1 = len(self.rb) >= 1
-        b2 = len(self.rb) >= 2 and self.rb[-1] - self.rb[-2] < 2_000_000
-        if jump and b1 and b2:
-            score = control.SCORE_BOTH
-        elif jump and (b1 or b2):
-            score = control.SCORE_ONE
-        elif jump:
-            score = control.SCORE_JUMP
-        else:
-            score = control.SCORE_NONE
-        if score >= control.MIN_DOOR_SCORE and (self.last_door is None or row["t_us"] - self.last_door > 5_000_000):
-            self.doors += 1
-            self.last_door = row["t_us"]
-            out.append({"run_id": self.run_id, "door_no": self.doors, "seq": row["seq"], "_t": row["t_us"],
-                        "reading": float(reading), "score": score})
-        return out
+    def found(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the rows with a new door, and their scores."""
+        bumps = np.array(self.rb + rows["t_us"][rows["right_bump"]].tolist(), np.int64)
+        read = np.flatnonzero(~np.isnan(rows["reading"]))
+        reading = rows["reading"][read]
+        jumps = np.flatnonzero(reading - _before(self.prev, reading) > 20.0)
+        known = (len(self.rb) + np.cumsum(rows["right_bump"]))[read[jumps]]
+        quick = np.concatenate(([False, False], np.diff(bumps) < 2_000_000))[known]
+        scores = np.select([(known >= 1) & quick, (known >= 1) | quick], [control.SCORE_BOTH, control.SCORE_ONE], control.SCORE_JUMP)
+        likely = scores >= control.MIN_DOOR_SCORE
+        places, scores, accepted = read[jumps][likely], scores[likely], []
+        for i, t in enumerate(rows["t_us"][places].tolist()):
+            if self.last_door is None or t - self.last_door > 5_000_000:
+                self.last_door = t
+                accepted.append(i)
+        self.rb = bumps[-2:].tolist()
+        if len(reading):
+            self.prev = float(reading[-1])
+        self.doors += len(accepted)
+        accepted = np.array(accepted, np.int64)
+        return places[accepted], scores[accepted]
+
+    def apply(self, rows, pause):
+        before = self.doors
+        at, scores = self.found(rows)
+        return {"door_no": np.arange(before + 1, self.doors + 1), "seq": rows["seq"][at], "_t": rows["t_us"][at],
+                "reading": rows["reading"][at], "score": scores}
 
 
 class CollisionDoors(Machine):
@@ -85,15 +149,16 @@ class CollisionDoors(Machine):
         self.last = None
         self.door_no = 0
 
-    def step(self, row):
-        if row["kind"] != "bump":
-            return []
-        new = self.last is None or row["t_us"] - self.last > 20_000_000
-        if new:
-            self.door_no += 1
-            self.last = row["t_us"]
-        return [{"run_id": self.run_id, "seq": row["seq"], "_t": row["t_us"], "bump_side": row["bump_side"],
-                 "door_no": self.door_no, "new_door": bool(new)}]
+    def apply(self, rows, pause):
+        new = []
+        for t in rows["t_us"].tolist():
+            new.append(self.last is None or t - self.last > 20_000_000)
+            if new[-1]:
+                self.last = t
+        new = np.array(new, bool)
+        numbers = self.door_no + np.cumsum(new)
+        self.door_no += int(new.sum())
+        return {"seq": rows["seq"], "_t": rows["t_us"], "bump_side": rows["bump_side"], "door_no": numbers, "new_door": new}
 
 
 class Mission(Machine):
@@ -110,7 +175,6 @@ class Mission(Machine):
         self.timer = None
         self.stopped = False
         self.over = False
-        self.integral = {"right": 0.0, "left": 0.0}
         self.prev_error = {"right": 0.0, "left": 0.0}
         self.sums = {"right": [0.0, 0], "left": [0.0, 0]}
 
@@ -126,104 +190,103 @@ class Mission(Machine):
         if self.doors > 3:
             self.over = True
 
-    def step(self, row):
-        kind, t = row["kind"], row["t_us"]
-        if kind == "button":
-            self.presses += 1
-            return []
-        if kind == "bump":
-            self._collision(t)
-            return []
-        if kind != "ir":
-            return []
-        paused = self.presses % 2 == 1
+    def _tick(self, t):
+        """Side, phase, doors, whether there were too many doors, and whether the robot is active."""
         hold = self.last_bump is not None and t - self.last_bump < 1_000_000
-        active = not paused and not hold
-        side, doors, phase, over = self.side, self.doors, "Wall Following", self.over
+        active = self.presses % 2 == 0 and not hold
+        side, doors, over = self.side, self.doors, self.over
         if self.stopped:
-            phase = "Stopped"
-        elif active and self.doors == 3 and self.timer is not None and t - self.timer >= 8_000_000:
-            if self.side == "right":
-                phase = "Switching Sides"
+            return side, "Stopped", doors, False, active
+        if active and doors == 3 and self.timer is not None and t - self.timer >= 8_000_000:
+            if side == "right":
                 self.side, self.doors, self.last_door, self.timer, self.over = "left", 0, None, None, False
+                return side, "Switching Sides", doors, False, active
+            self.stopped = True
+            return side, "Stopped", doors, False, active
+        return side, "Wall Following", doors, over, active
+
+    def apply(self, rows, pause):
+        ticks = []
+        for kind, t in zip(rows["event"].tolist(), rows["t_us"].tolist(), strict=True):
+            if kind == TICK:
+                ticks.append(self._tick(t))
+            elif kind == BUMP:
+                self._collision(t)
             else:
-                phase = "Stopped"
-                self.stopped = True
-        tick = {"run_id": self.run_id, "seq": row["seq"], "_t": t, "side": side, "phase": phase,
-                "doors": doors, "overshoot": bool(over) if phase == "Wall Following" else False}
+                self.presses += 1
+        rows = rows[rows["event"] == TICK]
+        side, phase, doors, over, active = zip(*ticks, strict=True) if ticks else ((),) * 5
         if not self.pid:
-            return [tick]
-        if not (active and phase == "Wall Following"):
-            return []
-        r1, r2 = (row["r_right1"], row["r_right2"]) if side == "right" else (row["r_left1"], row["r_left2"])
-        if r1 is None or r2 is None or pd.isna(r1) or pd.isna(r2) or r1 < 0 or r2 < 0:
-            return []
-        s = self.sums[side]
-        s[0] += r1 + r2
-        s[1] += 1
+            return {"seq": rows["seq"], "_t": rows["t_us"], "side": side, "phase": phase, "doors": doors, "overshoot": over}
+        steered = np.array([a and p == "Wall Following" for a, p in zip(active, phase, strict=True)], bool)
+        side = np.array(side, object)
+        # The robot changes sides once, from right to left.
+        parts = [self._steer(rows[steered & (side == own)], own) for own in ("right", "left")]
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+    def _steer(self, rows, side):
+        r1, r2 = rows[f"r_{side}1"], rows[f"r_{side}2"]
+        usable = (r1 >= 0) & (r2 >= 0)
+        rows, r1, r2 = rows[usable], r1[usable], r2[usable]
+        total, count = self.sums[side]
+        totals = np.cumsum(np.concatenate(([total], r1 + r2)))[1:]
+        counts = np.arange(count + 1, count + len(rows) + 1)
         distance = ((r1 + r2) / 2.0 - control.MISSION_IR_A) / control.MISSION_IR_B
         error = distance - control.PID_TARGET_CM
-        integral = ((s[0] / 2.0 - control.MISSION_IR_A * s[1]) / control.MISSION_IR_B - control.PID_TARGET_CM * s[1]) * control.PID_DT
-        derivative = (error - self.prev_error[side]) / control.PID_DT
-        self.prev_error[side] = error
+        integral = ((totals / 2.0 - control.MISSION_IR_A * counts) / control.MISSION_IR_B - control.PID_TARGET_CM * counts) * control.PID_DT
+        derivative = (error - _before(self.prev_error[side], error)) / control.PID_DT
+        if len(rows):
+            self.sums[side], self.prev_error[side] = [float(totals[-1]), int(counts[-1])], float(error[-1])
         raw = control.PID_KP * error + control.PID_KI * integral + control.PID_KD * derivative
-        corr = max(-control.PID_LIMIT, min(control.PID_LIMIT, raw))
-        if side == "left":
-            corr = -corr
+        corr = np.clip(raw, -control.PID_LIMIT, control.PID_LIMIT) * (-1.0 if side == "left" else 1.0)
         base, lo, hi = control.MISSION_SPEEDS
-        return [{"run_id": self.run_id, "seq": row["seq"], "side": side, "distance_cm": distance, "error": error,
-                 "integral": integral, "raw_u": raw, "correction": corr,
-                 "left_speed": max(lo, min(hi, base + corr)), "right_speed": max(lo, min(hi, base - corr))}]
+        return {"seq": rows["seq"], "side": np.full(len(rows), side, object), "distance_cm": distance, "error": error,
+                "integral": integral, "raw_u": raw, "correction": corr,
+                "left_speed": np.clip(base + corr, lo, hi), "right_speed": np.clip(base - corr, lo, hi)}
 
 
 class Snapshots(Machine):
-    """Half-second snapshots of a collector run, empty intervals included."""
+    """Half-second snapshots of a collector run, empty intervals included.
+
+    A snapshot holds the state before the first row that is later than it.
+    """
 
     def __init__(self, run_id):
         self.run_id = run_id
         self.doors_ir = IrDoors(run_id)
         self.t0 = None
         self.last_t = None
-        self.limit_us = None
+        self.limit_us = math.inf
         self.k = 0
         self.bumps = 0
-        self.doors = 0
-        self.ir = None
+        self.ir = math.nan
         self.pose = (0.0, 0.0, 0.0)
 
-    def _emit_until(self, t_excl):
-        out = []
-        while self.t0 is not None:
-            g = self.t0 + self.k * 500_000
-            if g >= t_excl or g > self.last_t or (self.limit_us is not None and self.k * 500_000 >= self.limit_us):
-                break
-            out.append({"run_id": self.run_id, "k": self.k, "time_s": self.k * 0.5, "bumps": self.bumps,
-                        "doors": self.doors, "distance": self.ir, "ir": self.ir,
-                        "x_mm": self.pose[0], "y_mm": self.pose[1], "heading_deg": self.pose[2]})
-            self.k += 1
-        return out
-
-    def step(self, row):
-        t = row["t_us"]
-        if self.t0 is None:
-            self.t0 = t
-            limit = row["limit_s"]
-            self.limit_us = None if limit is None or pd.isna(limit) else limit * 1_000_000
-        # The run reaches this row, so grid points strictly before it exist and
-        # hold the state before it.
-        self.last_t = t
-        out = self._emit_until(t)
-        if row["kind"] == "bump" and row["bump_side"] in ("right", "both"):
-            self.bumps += 1
-        self.doors += len(self.doors_ir.step(row))
-        if row["reading"] is not None and not pd.isna(row["reading"]):
-            self.ir = float(row["reading"])
-        if row["kind"] == "pose":
-            self.pose = (row["x_mm"], row["y_mm"], row["heading_deg"])
-        return out
-
-    def pause(self):
-        return self._emit_until((self.last_t or 0) + 1)
+    def apply(self, rows, pause):
+        t = rows["t_us"]
+        if self.t0 is None and len(t):
+            limit = float(rows["limit_s"][0])
+            self.t0, self.limit_us = int(t[0]), math.inf if math.isnan(limit) else limit * 1_000_000
+        newest = np.maximum.accumulate(t)
+        end = self.k
+        if len(t):
+            self.last_t = int(t[-1])
+            end = max(end, -((self.t0 - int(newest[-1])) // 500_000))
+        if pause and self.t0 is not None:
+            end = max(end, (self.last_t - self.t0) // 500_000 + 1)
+        k = np.arange(self.k, end)
+        k = k[k * 500_000 < self.limit_us]
+        at = np.searchsorted(newest, (self.t0 or 0) + k * 500_000, side="right")
+        doors = np.zeros(len(t) + 1, np.int64)
+        doors[0] = self.doors_ir.doors
+        doors[self.doors_ir.found(rows)[0] + 1] = 1
+        bumps = np.cumsum(np.concatenate(([self.bumps], rows["right_bump"])))
+        ir = _known(rows["reading"], ~np.isnan(rows["reading"]), self.ir)
+        pose = [_known(rows[name], rows["posed"], old) for name, old in zip(("x_mm", "y_mm", "heading_deg"), self.pose, strict=True)]
+        self.k, self.bumps, self.ir = self.k + len(k), int(bumps[-1]), float(ir[-1])
+        self.pose = tuple(float(p[-1]) for p in pose)
+        return {"k": k, "time_s": k * 0.5, "bumps": bumps[at], "doors": np.cumsum(doors)[at], "distance": ir[at], "ir": ir[at],
+                "x_mm": pose[0][at], "y_mm": pose[1][at], "heading_deg": pose[2][at]}
 
 
 class Beliefs(Machine):
@@ -242,32 +305,32 @@ class Beliefs(Machine):
         self.path = 0
         self.waiting = []
 
-    def _rows(self, snapshots):
-        out = []
-        for s in snapshots:
-            if s["ir"] is None:
-                continue
-            bumps, doors = self.counters or (s["bumps"], s["doors"])
-            self.counters = (s["bumps"], s["doors"])
-            x, y = s["x_mm"], s["y_mm"]
-            if x or y or s["heading_deg"]:
-                if self.position:
-                    self.path += math.floor(math.hypot(x - self.position[0], y - self.position[1]) * self.units + 0.5)
-                self.position = (x, y)
-            behind = [at for at in self.waiting if at <= self.path - self.behind]
-            self.waiting = self.waiting[len(behind):]
-            door = s["doors"] > doors
-            if door:
-                self.waiting = self.waiting + [self.path]
-            out.append({"run_id": self.run_id, "k": s["k"], "door": door, "bump_inc": max(s["bumps"] - bumps, 0),
-                        "distance": s["distance"], "ir": s["ir"], "passed": bool(behind)})
-        return out
-
-    def step(self, row):
-        return self._rows(self.snapshots.step(row))
-
-    def pause(self):
-        return self._rows(self.snapshots.pause())
+    def apply(self, rows, pause):
+        shots = self.snapshots.apply(rows, pause)
+        usable = ~np.isnan(shots["ir"])
+        shots = {name: values[usable] for name, values in shots.items()}
+        bumps, doors, x, y = (shots[name] for name in ("bumps", "doors", "x_mm", "y_mm"))
+        if len(bumps) and self.counters is None:
+            self.counters = int(bumps[0]), int(doors[0])
+        old_bumps, old_doors = self.counters or (0, 0)
+        door, more = doors > _before(old_doors, doors), np.maximum(bumps - _before(old_bumps, bumps), 0)
+        posed = np.flatnonzero((x != 0) | (y != 0) | (shots["heading_deg"] != 0))
+        steps = np.zeros(len(x), np.int64)
+        if len(posed):
+            x, y = x[posed], y[posed]
+            first = self.position or (x[0], y[0])
+            moves = map(math.hypot, (x - _before(first[0], x)).tolist(), (y - _before(first[1], y)).tolist())
+            steps[posed] = [math.floor(move * self.units + 0.5) for move in moves]
+            self.position = float(x[-1]), float(y[-1])
+        path = self.path + np.cumsum(steps)
+        waiting = np.array(self.waiting + path[door].tolist(), np.int64)
+        at = np.searchsorted(path, waiting + self.behind)
+        passed = np.zeros(len(path), bool)
+        passed[at[at < len(path)]] = True
+        self.waiting = waiting[at == len(path)].tolist()
+        if len(path):
+            self.path, self.counters = int(path[-1]), (int(bumps[-1]), int(doors[-1]))
+        return {"k": shots["k"], "door": door, "bump_inc": more, "distance": shots["distance"], "ir": shots["ir"], "passed": passed}
 
 
 def _dump(machine: Machine) -> dict:
@@ -299,41 +362,50 @@ class RunProcessor(StatefulProcessor):
         self.slices = handle.getMapState("slices", "number bigint", "rows binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived: dict[int, list[dict]] = {}
+        arrived: dict[int, list[bytes]] = {}
         for batch in rows:
-            for row in batch.to_dict("records"):
-                arrived.setdefault(row["t_us"] // (SLICE_MS * 1000), []).append(row)
+            for number, data in zip(batch["slice"].tolist(), batch["rows"], strict=True):
+                arrived.setdefault(number, []).append(bytes(data))
         for number, own in arrived.items():
             if self.slices.containsKey((number,)):
-                own = pickle.loads(self.slices.getValue((number,))[0]) + own
+                own.insert(0, bytes(self.slices.getValue((number,))[0]))
             else:
                 self.handle.registerTimer((number + 1) * SLICE_MS)
-            self.slices.updateValue((number,), (pickle.dumps(own),))
+            self.slices.updateValue((number,), (b"".join(own),))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         # Timers of one batch may expire in any order, so the first one takes all slices that are complete.
         complete = timerValues.getCurrentWatermarkInMs() // SLICE_MS
-        machine, applied, out = self.make(key[0]), -1, []
+        ready = sorted(number for (number,) in list(self.slices.keys()) if number < complete)
+        if not ready:
+            return
+        machine, applied = self.make(key[0]), -1
         if self.machine.exists():
             data, applied = pickle.loads(self.machine.get()[0])
             _load(machine, data)
-        ready = sorted(number for (number,) in list(self.slices.keys()) if number < complete)
+        waiting, count = [], 0
         for number in ready:
-            rows = pickle.loads(self.slices.getValue((number,))[0])
+            rows = _unpacked(self.slices.getValue((number,))[0])
             self.slices.removeKey((number,))
-            for row in sorted(rows, key=lambda r: r["seq"]):
-                if row["kind"] == END_KIND:
-                    out.extend(machine.pause())
+            waiting.append(rows[np.argsort(rows["seq"], kind="stable")])
+            count += len(rows)
+            if number != ready[-1] and count < APPLIED_ROWS:
+                continue
+            rows, waiting, count = np.concatenate(waiting), [], 0
+            ends = np.flatnonzero(rows["ended"]).tolist()
+            for start, end in zip([0, *[e + 1 for e in ends]], [*ends, len(rows)], strict=True):
+                own = rows[start:end]
+                # Repeats, and rows that are older than applied ones, are left out.
+                own = own[own["seq"] > np.maximum.accumulate(_before(applied, own["seq"]))]
+                applied = int(own["seq"][-1]) if len(own) else applied
+                ended = end < len(rows)
+                out = machine.apply(own, ended or number == ready[-1])
+                if len(out[self.columns[-1]]):
+                    yield pd.DataFrame({"run_id": key[0]} | out, columns=self.columns)
+                if ended:
                     machine, applied = self.make(key[0]), -1
-                elif row["seq"] > applied:
-                    applied = row["seq"]
-                    out.extend(machine.step(row))
-        if ready:
-            out.extend(machine.pause())
-            if applied < 0:
-                self.machine.clear()
-            else:
-                self.machine.update((pickle.dumps((_dump(machine), applied)),))
-        if out:
-            yield pd.DataFrame(out, columns=self.columns)
+        if applied < 0:
+            self.machine.clear()
+        else:
+            self.machine.update((pickle.dumps((_dump(machine), applied)),))

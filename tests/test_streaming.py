@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from doorscope.operators.features import features_of_log_rows, telemetry_feature
 from doorscope.operators.motion import passed_door
 from doorscope.plans import mission, signals
 from doorscope.schemas import SIGNALS_SCHEMA, TELEMETRY_SCHEMA
-from doorscope.streaming import jobs
+from doorscope.streaming import jobs, stateful
 
 START = dt.datetime(2026, 3, 1, 10, tzinfo=dt.UTC)
 DEVICES = "device_id long, ir_a double, ir_b double"
@@ -90,6 +92,20 @@ def rounded(df, columns):
     return sorted(repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in df.select(*columns).collect())
 
 
+def test_rows_travel_as_one_array_for_each_run_and_slice():
+    """Made-up rows of three runs over two slices, in mixed order and from several batches."""
+    rng = np.random.default_rng(1)
+    runs, times = rng.integers(3, size=3000), rng.integers(2 * stateful.SLICE_MS * 1000, size=3000)
+    table = pa.table({"run_id": runs, "seq": np.arange(3000), "t_us": times, "ended": np.zeros(3000, bool)})
+    out = pa.Table.from_batches(stateful.packed(iter(table.to_batches(max_chunksize=100)))).to_pylist()
+    assert sorted((r["run_id"], r["slice"]) for r in out) == [(run, number) for run in range(3) for number in range(2)]
+    for row in out:
+        own = (runs == row["run_id"]) & (times // (stateful.SLICE_MS * 1000) == row["slice"])
+        rows = pickle.loads(row["rows"])
+        assert sorted(rows["seq"].tolist()) == np.flatnonzero(own).tolist()
+        assert row["t_us"] == rows["t_us"].max() == times[own].max()
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stopped_stream_equals_batch(spark, tables, tmp_path, name):
     folder, *parts = tables
