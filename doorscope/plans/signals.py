@@ -32,6 +32,12 @@ def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_signals(load(spark, data_dir, "signals"))
 
 
+def _collected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct signals of collection runs; other runs' rows are not shuffled."""
+    collector = distinct_runs(load(spark, data_dir, "runs")).filter(F.col("program") == "collector")
+    return distinct_signals(load(spark, data_dir, "signals").join(collector.select("run_id"), "run_id", "left_semi"))
+
+
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_state(_distinct(spark, data_dir))
 
@@ -106,7 +112,7 @@ def sample_front_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = _distinct(spark, data_dir)
+    distinct = _collected(spark, data_dir)
     doors = detect.detect_doors_ir(signals.signal_state(distinct))
     return _snapshots(distinct, load(spark, data_dir, "runs"), doors)
 
@@ -255,11 +261,10 @@ def collector_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the door detections, the telemetry log files and the front samples.
     """
     out = job_dir(spark, "collector_replay")
-    distinct = _distinct(spark, data_dir)
+    distinct = _collected(spark, data_dir)
     runs = load(spark, data_dir, "runs")
     doors = detect.detect_doors_ir(signals.signal_state(distinct))
-    collector_ids = distinct_runs(runs).filter(F.col("program") == "collector").select("run_id")
-    doors_out = drop_bucket(doors).join(collector_ids, "run_id").checkpoint()
+    doors_out = drop_bucket(doors).checkpoint()
     snaps = _snapshots(distinct, runs, doors).checkpoint()
     fronts = detect.sample_front_distance(distinct, runs).checkpoint()
     doors_out.write.mode("error").parquet(f"{out}/ir_doors")
@@ -272,7 +277,7 @@ def collector_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_doors = doors_out.groupBy("run_id").agg(F.count(F.lit(1)).alias("ir_doors"))
     n_front = fronts.groupBy("run_id").agg(F.count(F.lit(1)).alias("front_samples"))
-    with_signals = distinct.select("run_id").distinct().join(collector_ids, "run_id")
+    with_signals = distinct.select("run_id").distinct()
     return (
         with_signals.join(last, "run_id", "left")
         .join(n_doors, "run_id", "left")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from doorscope.operators import detect
+from doorscope.plans import signals
 from doorscope.schemas import SIGNALS_SCHEMA
 from doorscope.sources.tables import distinct_signals
 
@@ -58,3 +59,12 @@ def test_collision_doors_follow_the_20s_rule(spark):
         assert (r["door_no"], r["new_door"]) == expected[(r["run_id"], r["seq"])]
     run2 = sorted((r["seq"], r["door_no"]) for r in got if r["run_id"] == 2)
     assert run2 == [(0, 1), (1, 1), (2, 2), (3, 3)]
+
+
+def test_collector_jobs_take_only_the_rows_of_collection_runs(spark, tmp_path):
+    rows = [_signal(run, seq, seq, "ir") for run in (1, 2, 3) for seq in (0, 1, 1)]
+    spark.createDataFrame(rows, SIGNALS_SCHEMA).write.parquet(f"{tmp_path}/signals.parquet")
+    runs = [(1, "collector"), (1, "collector"), (2, "wall_follower"), (4, "collector")]
+    spark.createDataFrame(runs, "run_id long, program string").write.parquet(f"{tmp_path}/runs.parquet")
+    found = signals._collected(spark, str(tmp_path)).select("run_id", "seq").collect()
+    assert sorted(map(tuple, found)) == [(1, 0), (1, 1)]
