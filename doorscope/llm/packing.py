@@ -10,6 +10,7 @@ so nothing is shuffled and memory doesn't grow with the input.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorscope.llm.bpe_model import BpeModel, Memo, tokenizer_path
 from doorscope.llm.common import read_documents
-from doorscope.llm.token_counts import BYTE_FILE, PRE_TOKENS
+from doorscope.llm.token_counts import BYTE_FILE, pre_tokens
 
 ROW_LENGTH = 2048
 #: Ids that are packed together, and rows of one matrix.
 POOL_IDS = 8_000_000
 MATRIX_ROWS = 256
-MEMO = 300_000
+MEMO = 600_000
 
 SCHEMA = (
     "n_rows int, row_length int, ids binary, cu_seqlens array<array<int>>, "
@@ -91,10 +92,10 @@ class IdEncoder:
 
     def __setstate__(self, state: dict) -> None:
         self.model = state["model"]
-        self.known = Memo(lambda word: np.array(self.model.encode_word(word), "<u2").tobytes(), MEMO)
+        self.known = Memo(lambda word: array("H", self.model.encode_word(word)).tobytes(), MEMO)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.known.__getitem__, PRE_TOKENS.findall(text or ""))), "<u2")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pre_tokens(text or ""))), "u2")
 
 
 def _matrices(pool: list[tuple[int, int, np.ndarray]], row_length: int, pad: int) -> Iterator[pd.DataFrame]:

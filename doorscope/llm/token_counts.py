@@ -22,10 +22,28 @@ LIMIT = 512
 #: Pre-tokens that each Python worker remembers, whole tokens included.
 MEMO = 600_000
 
-PRE_TOKENS = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
-    rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
-)
+def _grammar(letters: str, numbers: str) -> str:
+    return (
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{WHITE}{letters}{numbers}]+"
+        rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+    )
+
+
+def _spelled_out(kind: str) -> str:
+    """The characters of a Unicode category that have at most 16 bits, as ranges."""
+    return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(rf"\p{{{kind}}}+", "".join(map(chr, range(1 << 16)))))
+
+
+PRE_TOKENS = regex.compile(_grammar(r"\p{L}", r"\p{N}"))
+#: The same for texts without longer characters; ``re`` takes half the time but knows no categories.
+SHORT_PRE_TOKENS = re.compile(_grammar(_spelled_out("L"), _spelled_out("N")))
+LONG_CHARACTER = re.compile("[\U00010000-\U0010ffff]")
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The pieces of a text that are merged on their own."""
+    short = text.isascii() or not LONG_CHARACTER.search(text)
+    return (SHORT_PRE_TOKENS if short else PRE_TOKENS).findall(text)
 
 
 def whole_tokens(model: BpeModel) -> frozenset[str]:
@@ -63,7 +81,7 @@ class TokenCounter:
         """Tokens of a text; each special token's string in it is one."""
         parts = self.special.split(text or "")
         return len(parts) - 1 + sum(
-            [sum(map(self.counts.__getitem__, PRE_TOKENS.findall(part))) for part in parts]
+            [sum(map(self.counts.__getitem__, pre_tokens(part))) for part in parts]
         )
 
 

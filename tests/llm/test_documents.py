@@ -226,6 +226,14 @@ def test_encoded_documents_keep_their_ids_and_text(odd_documents):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_short_and_long_characters_are_split_alike():
+    # Made-up text of all kinds of characters, most of them next to letters, digits and spaces.
+    characters = [chr(i) for i in range(1 << 16) if not 0xD800 <= i < 0xE000]
+    text = "it's we'll 12ab  \n x " + "".join(f"{c}a {c}{c}1" for c in characters)
+    for part in (text, text[:500], text + "\U0001d400\U0001f600 b", ""):
+        assert token_counts.pre_tokens(part) == token_counts.PRE_TOKENS.findall(part)
+
+
 def test_packing_loses_nothing(odd_documents, no_documents):
     library = Tokenizer.from_file(BYTES)
     library.encode_special_tokens = True
