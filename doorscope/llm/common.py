@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorscope.session import job_dir
 from doorscope.sources.tables import load
 
-__all__ = ["SPACE", "document_key", "load", "sampled", "stored", "whole_rows", "words"]
+__all__ = ["SPACE", "by_merge", "document_key", "load", "sampled", "stored", "whole_rows", "words"]
 
 #: Runs of the characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = "[ \\t-\\r]+"
@@ -30,6 +30,15 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(docs).alias("_key"), F.struct("*").alias("doc"))
 
 
+def by_merge(df: DataFrame) -> DataFrame:
+    """``df``, whose next join is a sort-merge join.
+
+    For joins whose two sides both grow with the corpus: Spark takes stored tables for
+    as small as their compressed files and would build them whole in the driver to broadcast them.
+    """
+    return df.hint("merge")
+
+
 def sampled(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """``size`` of about ``total`` rows: those with the smallest hashes of their key, in that order.
 

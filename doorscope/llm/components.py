@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorscope.llm.common import stored
+from doorscope.llm.common import by_merge, stored
 
 
 def _larger_first(edges: DataFrame) -> DataFrame:
@@ -35,14 +35,14 @@ def connected(edges: DataFrame) -> DataFrame:
         least = both.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
         least = stored(least.select("hub", F.least("hub", "low").alias("low")), "smallest_neighbours")
         larger = stored(
-            both.where("b > a")
+            by_merge(both.where("b > a"))
             .join(least, F.col("a") == F.col("hub"))
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
             .distinct(),
             "larger_neighbours",
         )
         least = stored(larger.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low")), "smallest_neighbours")
-        smaller = larger.join(least, F.col("a") == F.col("hub")).select(
+        smaller = by_merge(larger).join(least, F.col("a") == F.col("hub")).select(
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("low").alias("b"),
         )

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from doorscope.llm.common import document_key, read_documents, stored, whole_rows
+from doorscope.llm.common import by_merge, document_key, read_documents, stored, whole_rows
 from doorscope.llm.components import connected
 
 SHINGLE = 4
@@ -138,9 +138,8 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, block: int = BLOCK) ->
     )
     blocks = F.ceil(F.col("members") / block).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    # Spark takes the posted rows for as few as the fingerprints, so without the hint it would broadcast them.
     cells = (
-        posted.hint("merge")
+        by_merge(posted)
         .join(shared, (F.col("mask") == F.col("m")) & (F.col("bucket") == F.col("k")))
         .select("fingerprint", "mask", "bucket", own.alias("own"), blocks.alias("blocks"))
         .select(
@@ -182,13 +181,13 @@ def group(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> Data
     roots = connected(near_links(distinct.select("fingerprint"), radius))
     # Only groups of several fingerprints need a common name; a large one is named in many tasks.
     rooted = stored(
-        distinct.join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "first", "root"), "rooted_fingerprints"
+        by_merge(distinct).join(roots, F.col("fingerprint") == F.col("node")).select("fingerprint", "first", "root"), "rooted_fingerprints"
     )
     named = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "group_names")
-    alone = distinct.join(rooted.select("fingerprint"), "fingerprint", "left_anti").select("fingerprint", "first")
-    together = rooted.join(named, "root").select("fingerprint", "component_id")
+    alone = by_merge(distinct).join(rooted.select("fingerprint"), "fingerprint", "left_anti").select("fingerprint", "first")
+    together = by_merge(rooted).join(named, "root").select("fingerprint", "component_id")
     names = alone.union(together).toDF("known", "component_id")
-    return marked.join(names, F.col("fingerprint") == F.col("known")).drop("known")
+    return by_merge(marked).join(names, F.col("fingerprint") == F.col("known")).drop("known")
 
 
 def keep_one(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
@@ -202,7 +201,7 @@ def keep_one(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> D
         F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("fingerprint") == 0)
     )
     first = first.select(F.col("_key").alias("_first")).distinct()
-    chosen = whole_rows(docs).join(first, F.col("_key") == F.col("_first"), "left_semi")
+    chosen = by_merge(whole_rows(docs)).join(first, F.col("_key") == F.col("_first"), "left_semi")
     return chosen.dropDuplicates(["_key"]).select("doc.*")
 
 

@@ -203,6 +203,13 @@ def test_posted_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+@pytest.mark.parametrize("result", [simhash.group, simhash.keep_one])
+def test_near_duplicates_are_never_built_in_the_driver(odd_documents, result, capsys):
+    result(odd_documents).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_encoders_match_the_library():
     words, plain = Tokenizer.from_file(WORDS), Tokenizer.from_file(BYTES)
     encoder, counter = rank_array_bpe.WordEncoder(WORDS), token_counts.TokenCounter(BYTES)
