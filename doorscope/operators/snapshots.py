@@ -159,8 +159,10 @@ def write_telemetry_logs(lines: DataFrame, path: str, replace: bool = False) ->
     ``path`` must be new, or with ``replace`` the files of the given runs take
     the place of their earlier ones and other runs' files stay.
     """
-    # All lines of a run land in one task, sorted, so each run becomes one file.
-    sorted_lines = lines.repartition("run_id").sortWithinPartitions("run_id", "line_no").select("run_id", "text")
+    # All lines of a run land in one task, sorted, so each run becomes one file. Writing takes a time
+    # for each file, not for each line, so small tasks must not be joined into few large ones.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_lines = lines.repartition(tasks, "run_id").sortWithinPartitions("run_id", "line_no").select("run_id", "text")
     writer = sorted_lines.write.partitionBy("run_id")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -30,7 +30,7 @@ def ingest_telemetry_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, rejected = logs.parse_logs(lines)
     base = job_dir(spark, "ingest_telemetry_logs", fresh=False)
     logs.write_parsed_logs(rows, rejected, lines, f"{base}/table", f"{base}/quarantine")
-    written = logs.read_parsed_logs(spark, f"{base}/table")
+    written = logs.read_parsed_logs(spark, f"{base}/table", rows.schema)
     current = rows.select("path").distinct()
     return written.join(current, "path", "left_semi").select(*logs.PARSED_COLUMNS)
 
