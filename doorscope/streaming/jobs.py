@@ -30,9 +30,12 @@ from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
 
 LATENESS = "24 hours"
-#: What per-run state needs: a store on disk, and a bound on the packed rows that a Python worker gets at once.
+#: What per-run state needs: a store on disk that saves only what a micro-batch changes and doesn't count its keys,
+#: and a bound on the packed rows that a Python worker gets at once.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
 }
 
@@ -94,14 +97,15 @@ def ir_features(
 ) -> DataFrame:
     """Calibrated right IR distance per distinct IR sample, without per-run state."""
     stream = read_signals(spark, source_dir, files_per_batch).filter(is_ir_sample("kind", "sensors"))
-    distinct = stream.dropDuplicatesWithinWatermark(KEY)
     reading = mean_reading(channel("sensors", "right"), second_reading())
-    run_dev = distinct_runs(runs).select("run_id", "device_id")
-    cal = devices.select("device_id", "ir_a", "ir_b")
+    # Repeats are dropped among the readings alone, so that whole rows aren't shuffled.
+    distinct = stream.select("run_id", "seq", "ts", reading.alias("reading")).dropDuplicatesWithinWatermark(KEY)
+    # Every micro-batch joins the robots' calibration, so it is worked out once.
+    calibrated = materialize(
+        distinct_runs(runs).select("run_id", "device_id").join(devices.select("device_id", "ir_a", "ir_b"), "device_id")
+    )
     out = (
-        distinct.select("run_id", "seq", reading.alias("reading"))
-        .join(run_dev, "run_id")
-        .join(cal, "device_id")
+        distinct.join(calibrated, "run_id")
         .select(
             "run_id", "seq", "device_id", "reading",
             ir_to_distance("reading", F.col("ir_a"), F.col("ir_b")).alias("distance_cm"),

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from doorscope.functions.pose import without_default
 from doorscope.operators.features import features_of_log_rows, telemetry_features
 from doorscope.operators.motion import passed_door
+from doorscope.operators.signals import calibrated_ir_distance
 from doorscope.plans import mission, signals
 from doorscope.schemas import SIGNALS_SCHEMA, TELEMETRY_SCHEMA
+from doorscope.sources.tables import distinct_signals
 from doorscope.streaming import jobs, stateful
 
 START = dt.datetime(2026, 3, 1, 10, tzinfo=dt.UTC)
@@ -126,3 +128,15 @@ def test_stopped_stream_equals_batch(spark, tables, tmp_path, name):
     wanted = batch(spark, folder)
     expected = rounded(wanted, wanted.columns)
     assert rounded(found, wanted.columns) == expected and len(expected) > 3
+
+
+def test_calibrated_readings_across_micro_batches(spark, tables, tmp_path):
+    """Repeats come in later micro-batches too, and the state saves only what each of them changes."""
+    folder, first, second = tables
+    runs, devices = spark.read.parquet(f"{folder}/runs.parquet"), spark.createDataFrame([(1, 3000.0, -40.0)], DEVICES)
+    spark.createDataFrame(first + second, SIGNALS_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/in")
+    found = jobs.ir_features(spark, f"{tmp_path}/in", runs, devices, f"{tmp_path}/out", f"{tmp_path}/state", 2)
+    wanted = calibrated_ir_distance(distinct_signals(spark.read.parquet(f"{folder}/signals.parquet")), runs, devices)
+    expected = rounded(wanted, wanted.columns)
+    assert rounded(found, wanted.columns) == expected and len(expected) > 1000
+    assert len(list(tmp_path.glob("state/state/0/0/**/*.changelog"))) > 1
