@@ -269,6 +269,8 @@ def telemetry_log(
     def write(batch: DataFrame, number: int) -> None:
         kept = f"{folder}/lines"
         new = telemetry_log_lines(batch.persist()).join(days, "run_id").withColumn("batch", F.lit(number))
+        # A few files for each day, not one from every task.
+        new = new.repartition("day", F.pmod("run_id", F.lit(8)))
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(kept)
         batch.unpersist()
         session = batch.sparkSession
