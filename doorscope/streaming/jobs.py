@@ -22,14 +22,14 @@ from doorscope.operators.features import bin_features
 from doorscope.operators.motion import PASSED_BEHIND_MM, PATH_UNITS_PER_MM
 from doorscope.operators.ordered import materialize
 from doorscope.operators.signals import second_reading
-from doorscope.operators.snapshots import telemetry_log_lines, write_telemetry_logs
+from doorscope.operators.snapshots import SNAPSHOT_COLUMNS, telemetry_log_lines, write_telemetry_logs
 from doorscope.schemas import SIGNALS_SCHEMA
 from doorscope.sources.log_folder import read_lines
 from doorscope.sources.sinks import utc_date
 from doorscope.sources.tables import distinct_runs
 from doorscope.streaming import stateful
 
-LATENESS = "24 hours"
+LATENESS = f"{stateful.LATENESS_HOURS} hours"
 #: What per-run state needs: a store on disk that saves only what a micro-batch changes and doesn't count its keys,
 #: and a bound on the packed rows that a Python worker gets at once.
 STATE_CONF = {
@@ -176,7 +176,7 @@ PID_SCHEMA = (
     "correction double, left_speed double, right_speed double"
 )
 SNAPSHOT_SCHEMA = (
-    "run_id bigint, k bigint, time_s double, bumps bigint, doors bigint, distance double, ir double, "
+    "run_id bigint, k bigint, last_k bigint, bumps bigint, doors bigint, distance double, ir double, "
     "x_mm double, y_mm double, heading_deg double"
 )
 
@@ -219,16 +219,30 @@ def pid_trace(
     return spark.read.parquet(sink)
 
 
+def _each_snapshot(alike: DataFrame) -> DataFrame:
+    """One row for each of the snapshots ``k`` to ``last_k``; ``first`` marks the one at which their state began.
+
+    They are spread over the cluster first, since a single run can have most of them.
+    """
+    spread = alike.repartition(alike.sparkSession.sparkContext.defaultParallelism, "run_id", "k")
+    each = spread.withColumn("first_k", F.col("k")).withColumn("k", F.explode(F.sequence("k", "last_k")))
+    return each.withColumn("first", F.col("k") == F.col("first_k")).drop("first_k", "last_k")
+
+
+def _snapshots(signals: DataFrame) -> DataFrame:
+    each = _each_snapshot(_applied(_snapshot_rows(signals), stateful.Snapshots, SNAPSHOT_SCHEMA))
+    return each.select("run_id", "k", (F.col("k") * 0.5).alias("time_s"), *SNAPSHOT_COLUMNS[3:])
+
+
 def snapshots(
     spark: SparkSession, source_dir: str, runs: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Half-second snapshots of collector runs, empty intervals included."""
-    stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
-    _run_machine(stream, stateful.Snapshots, SNAPSHOT_SCHEMA, sink, checkpoint)
+    _run_to_end(_snapshots(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector")), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-BELIEFS_SCHEMA = "run_id bigint, k bigint, door boolean, bump_inc bigint, distance double, ir double, passed boolean"
+BELIEFS_SCHEMA = "run_id bigint, k bigint, last_k bigint, door boolean, bump_inc bigint, distance double, ir double, passed boolean"
 
 
 def belief_map(
@@ -247,7 +261,9 @@ def belief_map(
     posteriors, walls = materialize(inference.door_posterior_table(*tables)), materialize(inference.wall_belief_table(*tables))
     behind, units = round(PASSED_BEHIND_MM * PATH_UNITS_PER_MM), PATH_UNITS_PER_MM
     stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
-    known = _applied(stream, lambda run_id: stateful.Beliefs(run_id, behind, units), BELIEFS_SCHEMA)
+    known = _each_snapshot(_applied(stream, lambda run_id: stateful.Beliefs(run_id, behind, units), BELIEFS_SCHEMA))
+    new_bumps = F.when(F.col("first"), F.col("bump_inc")).otherwise(0)
+    known = known.withColumns({"door": F.expr("first AND door"), "bump_inc": new_bumps, "passed": F.expr("first AND passed")})
     scored = inference.with_beliefs(bin_features(known), posteriors, walls)
     _run_to_end(scored.select("run_id", "k", "p_door", "passed", *inference.BELIEF_COLUMNS), sink, checkpoint)
     return spark.read.parquet(sink)
@@ -281,6 +297,6 @@ def telemetry_log(
         lines = lines.join(own.select("run_id").distinct(), "run_id", "left_semi").dropDuplicates(["run_id", "line_no"])
         write_telemetry_logs(lines, f"{folder}/logs", replace=True)
 
-    stream = _snapshot_rows(_with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector"))
-    finish(spark, _applied(stream, stateful.Snapshots, SNAPSHOT_SCHEMA).writeStream.foreachBatch(write), checkpoint)
+    stream = _with_runs(_arriving(spark, source_dir, files_per_batch), runs, "collector")
+    finish(spark, _snapshots(stream).writeStream.foreachBatch(write), checkpoint)
     return read_lines(spark, f"{folder}/logs").select(F.col("path").cast("long").alias("run_id"), "line_no", "text")

@@ -9,6 +9,9 @@ and removes the run's state in its turn, so rows that arrive after it still
 count. With a 24 h lateness allowance and rows at most hours late, nothing is
 dropped, and the output equals the batch operators on the same rows.
 
+Every call to the state store takes a time, so their number follows the
+micro-batches and not the event time that these span (``RunProcessor``).
+
 Rows travel and wait as packed arrays, one for each run and slice (``packed``),
 and the machines below take whole arrays. They are the sequential definitions of
 the batch operators (cooldown detectors, mission phases, PID, snapshots,
@@ -30,10 +33,18 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from doorscope.functions import control
 
 END_KIND = "end"
+LATENESS_HOURS = 24
 #: Event time that is applied at once.
 SLICE_MS = 600_000
-#: Rows that are packed together, and rows that a machine takes at once (or one slice, if that has more).
+LATENESS_SLICES = LATENESS_HOURS * 3_600_000 // SLICE_MS
+#: Slices (six hours) whose rows wait together if the next watermark passes them all.
+OLD_SLICES = 36
+#: Rows that are packed together, and rows that a machine takes at once (or six hours of them, if these have more).
 PACKED_ROWS, APPLIED_ROWS = 200_000, 100_000
+#: Bytes of waiting rows that a run keeps beside its machine, about as much as a slice.
+HELD_BYTES = 256 * 1024
+#: Snapshots (ten minutes) that are one row at most while nothing changes.
+ALIKE = 1_200
 PACKED_SCHEMA = "run_id bigint, slice bigint, t_us bigint, rows binary"
 BUTTON, BUMP, TICK = 1, 2, 3
 
@@ -248,7 +259,9 @@ class Mission(Machine):
 class Snapshots(Machine):
     """Half-second snapshots of a collector run, empty intervals included.
 
-    A snapshot holds the state before the first row that is later than it.
+    A snapshot holds the state before the first row that is later than it. Snapshots
+    ``k`` to ``last_k`` that show the same state are one row, so a run that stays silent
+    costs no more than its signals; at most ``ALIKE`` of them are one row.
     """
 
     def __init__(self, run_id):
@@ -274,8 +287,10 @@ class Snapshots(Machine):
             end = max(end, -((self.t0 - int(newest[-1])) // 500_000))
         if pause and self.t0 is not None:
             end = max(end, (self.last_t - self.t0) // 500_000 + 1)
-        k = np.arange(self.k, end)
-        k = k[k * 500_000 < self.limit_us]
+        if self.limit_us < math.inf:
+            end = min(end, math.ceil(self.limit_us / 500_000))
+        changes = -(((self.t0 or 0) - newest) // 500_000)
+        k = np.union1d(changes[(changes >= self.k) & (changes < end)], np.arange(self.k, end, ALIKE)).astype(np.int64)
         at = np.searchsorted(newest, (self.t0 or 0) + k * 500_000, side="right")
         doors = np.zeros(len(t) + 1, np.int64)
         doors[0] = self.doors_ir.doors
@@ -283,9 +298,9 @@ class Snapshots(Machine):
         bumps = np.cumsum(np.concatenate(([self.bumps], rows["right_bump"])))
         ir = _known(rows["reading"], ~np.isnan(rows["reading"]), self.ir)
         pose = [_known(rows[name], rows["posed"], old) for name, old in zip(("x_mm", "y_mm", "heading_deg"), self.pose, strict=True)]
-        self.k, self.bumps, self.ir = self.k + len(k), int(bumps[-1]), float(ir[-1])
+        self.k, self.bumps, self.ir = max(self.k, end), int(bumps[-1]), float(ir[-1])
         self.pose = tuple(float(p[-1]) for p in pose)
-        return {"k": k, "time_s": k * 0.5, "bumps": bumps[at], "doors": np.cumsum(doors)[at], "distance": ir[at], "ir": ir[at],
+        return {"k": k, "last_k": np.append(k[1:], end)[:len(k)] - 1, "bumps": bumps[at], "doors": np.cumsum(doors)[at], "distance": ir[at], "ir": ir[at],
                 "x_mm": pose[0][at], "y_mm": pose[1][at], "heading_deg": pose[2][at]}
 
 
@@ -294,6 +309,8 @@ class Beliefs(Machine):
 
     An onset waits in a queue until the robot's path is far enough beyond it.
     Snapshots show a missing pose as zeros; the path goes on from the last known position.
+    Of snapshots ``k`` to ``last_k``, which are alike, only the first can be an onset, have
+    new bumps or be the one at which a door is passed.
     """
 
     def __init__(self, run_id, behind_units: int, units_per_mm: int):
@@ -330,7 +347,7 @@ class Beliefs(Machine):
         self.waiting = waiting[at == len(path)].tolist()
         if len(path):
             self.path, self.counters = int(path[-1]), (int(bumps[-1]), int(doors[-1]))
-        return {"k": shots["k"], "door": door, "bump_inc": more, "distance": shots["distance"], "ir": shots["ir"], "passed": passed}
+        return {"k": shots["k"], "last_k": shots["last_k"], "door": door, "bump_inc": more, "distance": shots["distance"], "ir": shots["ir"], "passed": passed}
 
 
 def _dump(machine: Machine) -> dict:
@@ -347,9 +364,22 @@ def _load(machine: Machine, data: dict) -> Machine:
     return machine
 
 
+def _place(number: int, newest: int, complete: int) -> int:
+    """The slice with which a slice's rows wait: the last of its six hours if the next watermark passes these, else its own.
+
+    ``newest`` is the run's newest slice in this micro-batch; slices before ``complete`` are over already.
+    """
+    end = (number // OLD_SLICES + 1) * OLD_SLICES
+    partly = end - OLD_SLICES < complete < end
+    return end - 1 if end <= newest - LATENESS_SLICES and not partly else number
+
+
 class RunProcessor(StatefulProcessor):
-    """Keeps a run's machine and its waiting slices of rows, and applies each slice when its timer expires.
+    """Keeps a run's machine and its waiting rows, and applies these when the watermark has passed their slices.
 
+    A run has one timer, at the end of its first waiting slice. A few rows wait beside the
+    machine; more of them have an entry for each slice, or for six hours if they came late
+    enough. So a run that lasts for months needs no more calls than its micro-batches ask for.
     The machine is stored as plain data, so restoring it needs no importable classes.
     """
 
@@ -358,41 +388,62 @@ class RunProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.machine = handle.getValueState("machine", "data binary")
+        self.run = handle.getValueState("run", "data binary")
         self.slices = handle.getMapState("slices", "number bigint", "rows binary")
 
+    def _known(self) -> tuple[dict | None, int, int | None, dict[int, bytes | None]]:
+        """The machine's data, the last applied row, the timer, and the waiting rows (None: they have an entry)."""
+        data = self.run.get()
+        return pickle.loads(data[0]) if data else (None, -1, None, {})
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         arrived: dict[int, list[bytes]] = {}
         for batch in rows:
             for number, data in zip(batch["slice"].tolist(), batch["rows"], strict=True):
                 arrived.setdefault(number, []).append(bytes(data))
+        machine, applied, timer, waiting = self._known()
+        newest, complete = max(arrived), timerValues.getCurrentWatermarkInMs() // SLICE_MS
+        placed: dict[int, list[bytes]] = {}
         for number, own in arrived.items():
-            if self.slices.containsKey((number,)):
-                own.insert(0, bytes(self.slices.getValue((number,))[0]))
+            placed.setdefault(_place(number, newest, complete), []).extend(own)
+        for number, own in placed.items():
+            if waiting.get(number, b"") is None:
+                self.slices.updateValue((number,), (b"".join([bytes(self.slices.getValue((number,))[0]), *own]),))
             else:
-                self.handle.registerTimer((number + 1) * SLICE_MS)
-            self.slices.updateValue((number,), (b"".join(own),))
+                waiting[number] = b"".join([waiting.get(number, b""), *own])
+        held = {number: data for number, data in waiting.items() if data is not None}
+        if sum(map(len, held.values())) > HELD_BYTES:
+            for number, data in held.items():
+                self.slices.updateValue((number,), (data,))
+                waiting[number] = None
+        first = (min(waiting) + 1) * SLICE_MS
+        if timer != first:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(first)
+        self.run.update((pickle.dumps((machine, applied, first, waiting)),))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # Timers of one batch may expire in any order, so the first one takes all slices that are complete.
         complete = timerValues.getCurrentWatermarkInMs() // SLICE_MS
-        ready = sorted(number for (number,) in list(self.slices.keys()) if number < complete)
-        if not ready:
-            return
-        machine, applied = self.make(key[0]), -1
-        if self.machine.exists():
-            data, applied = pickle.loads(self.machine.get()[0])
+        data, applied, _, waiting = self._known()
+        ready = sorted(number for number in waiting if number < complete)
+        machine = self.make(key[0])
+        if data is not None:
             _load(machine, data)
-        waiting, count = [], 0
-        for number in ready:
-            rows = _unpacked(self.slices.getValue((number,))[0])
-            self.slices.removeKey((number,))
-            waiting.append(rows[np.argsort(rows["seq"], kind="stable")])
-            count += len(rows)
-            if number != ready[-1] and count < APPLIED_ROWS:
+        parts, count = [], 0
+        for number, following in zip(ready, [*ready[1:], None], strict=True):
+            held = waiting.pop(number)
+            if held is None:
+                held = self.slices.getValue((number,))[0]
+                self.slices.removeKey((number,))
+            parts.append(_unpacked(held))
+            count += len(parts[-1])
+            # Rows of the same six hours may wait in several places.
+            if following is not None and (count < APPLIED_ROWS or following // OLD_SLICES == number // OLD_SLICES):
                 continue
-            rows, waiting, count = np.concatenate(waiting), [], 0
+            rows, parts, count = np.concatenate(parts), [], 0
+            rows = rows[np.lexsort((rows["seq"], rows["t_us"] // (SLICE_MS * 1000)))]
             ends = np.flatnonzero(rows["ended"]).tolist()
             for start, end in zip([0, *[e + 1 for e in ends]], [*ends, len(rows)], strict=True):
                 own = rows[start:end]
@@ -400,12 +451,15 @@ class RunProcessor(StatefulProcessor):
                 own = own[own["seq"] > np.maximum.accumulate(_before(applied, own["seq"]))]
                 applied = int(own["seq"][-1]) if len(own) else applied
                 ended = end < len(rows)
-                out = machine.apply(own, ended or number == ready[-1])
+                out = machine.apply(own, ended or following is None)
                 if len(out[self.columns[-1]]):
                     yield pd.DataFrame({"run_id": key[0]} | out, columns=self.columns)
                 if ended:
                     machine, applied = self.make(key[0]), -1
-        if applied < 0:
-            self.machine.clear()
-        else:
-            self.machine.update((pickle.dumps((_dump(machine), applied)),))
+        if not waiting and applied < 0:
+            self.run.clear()
+            return
+        first = (min(waiting) + 1) * SLICE_MS if waiting else None
+        if waiting:
+            self.handle.registerTimer(first)
+        self.run.update((pickle.dumps((_dump(machine) if applied >= 0 else None, applied, first, waiting)),))

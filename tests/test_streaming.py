@@ -7,6 +7,7 @@ import os
 import pickle
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,95 @@ def test_rows_travel_as_one_array_for_each_run_and_slice():
         assert row["t_us"] == rows["t_us"].max() == times[own].max()
 
 
+class Store:
+    """A run's state in memory, as a state function sees it, with the number of calls."""
+
+    def __init__(self):
+        self.data, self.timers, self.calls = {}, set(), 0
+
+    def getValueState(self, *names):
+        return self
+
+    getMapState = getValueState
+
+    def _call(self, function, *args):
+        self.calls += 1
+        return function(*args)
+
+    def get(self):
+        return self._call(self.data.get, "")
+
+    def update(self, value):
+        self._call(self.data.__setitem__, "", value)
+
+    def clear(self):
+        self._call(self.data.pop, "")
+
+    def getValue(self, key):
+        return self._call(self.data.get, key)
+
+    def updateValue(self, key, value):
+        self._call(self.data.__setitem__, key, value)
+
+    def removeKey(self, key):
+        self._call(self.data.pop, key)
+
+    def registerTimer(self, ms):
+        self._call(self.timers.add, ms)
+
+    def deleteTimer(self, ms):
+        self._call(self.timers.remove, ms)
+
+
+class Watermark:
+    def __init__(self, ms):
+        self.getCurrentWatermarkInMs = lambda: ms
+
+
+def snapshots_of_long_run(rows: list[tuple], parts: list[list[int]]) -> tuple[pd.DataFrame, int]:
+    """The snapshots of (time in us, right bump, reading), arriving in parts, and the calls to the store."""
+    store, newest, found = Store(), 0, []
+    columns = ["k", "last_k", "bumps", "ir"]
+    processor = stateful.RunProcessor(stateful.Snapshots, columns)
+    processor.init(store)
+    for part in [*parts, []]:
+        mark = Watermark(max(0, newest // 1000 - 86_400_000) if part else newest // 1000 + stateful.SLICE_MS)
+        if part:
+            t, bump, reading = map(np.array, zip(*[rows[i] for i in part], strict=True))
+            zero = np.zeros(len(part))
+            table = {"run_id": zero.astype(int), "seq": np.array(part), "t_us": t, "ended": zero > 0, "right_bump": bump, "reading": reading,
+                     "posed": zero > 0, "limit_s": zero + np.nan, "x_mm": zero, "y_mm": zero, "heading_deg": zero}
+            packed = pa.Table.from_batches(stateful.packed(iter(pa.table(table).to_batches())))
+            list(processor.handleInputRows((0,), iter([packed.to_pandas()]), mark))
+            newest = max(newest, int(t.max()))
+        due = {ms for ms in store.timers if ms <= mark.getCurrentWatermarkInMs()}
+        for ms in due:
+            found += processor.handleExpiredTimer((0,), mark, ms)
+        store.timers -= due
+    assert not store.timers and len(store.data) == 1
+    return pd.concat(found), store.calls
+
+
+def test_a_long_silent_run_asks_little_of_the_state_store():
+    """A made-up run of 60 days with about a signal in 20 minutes; some signals come hours late, in the next part."""
+    rng = np.random.default_rng(3)
+    times = np.cumsum(rng.integers(1, 2_400_000_000, size=4000))
+    times[::7] = times[0] + (times[::7] - times[0]) // 500_000 * 500_000
+    rows = [(int(t), bool(rng.integers(2)), float(rng.integers(100))) for t in np.sort(times)]
+    late = set(range(1960, 1990, 3))
+    parts = [[i for i in range(2000) if i not in late], [*sorted(late), *range(2000, 4000)]]
+    found, calls = snapshots_of_long_run(rows, parts)
+    ends = [t for t, _, _ in rows]
+    grid = np.arange((ends[-1] - ends[0]) // 500_000 + 1)
+    known = np.searchsorted(ends, ends[0] + grid * 500_000, side="right")
+    bumps = np.cumsum([0, *[b for _, b, _ in rows]])[known]
+    assert found["k"].tolist() == [0, *(found["last_k"] + 1).tolist()[:-1]] and found["last_k"].max() == grid[-1]
+    alike = found["last_k"] - found["k"] + 1
+    assert np.array_equal(np.repeat(found["bumps"], alike), bumps)
+    assert np.array_equal(np.repeat(found["ir"], alike), np.array([ir for _, _, ir in rows])[known - 1])
+    assert calls < 1500
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stopped_stream_equals_batch(spark, tables, tmp_path, name):
     folder, *parts = tables
