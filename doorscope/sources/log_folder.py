@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorscope.operators.ordered import materialize
 from doorscope.session import job_dir
 from doorscope.sources import logs
 
@@ -53,6 +54,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("upload_id", F.min("first").over(Window.partitionBy("file")))
         .withColumn("path", file_name(F.col("file"), folder))
     )
+    # Every use of the lines joins these few rows, so they are counted once.
+    blocks = materialize(blocks)
     return read.join(blocks, ["file", "block"]).select(
         "upload_id", "path", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "text"
     )

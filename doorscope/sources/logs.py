@@ -123,8 +123,6 @@ def parse_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = classify_lines(current, headers).filter("is_data").join(
         headers.select("upload_id", "path"), "upload_id"
     )
-    staged = classified.withColumn(BUCKET, seq_bucket("line_no"))
-    numbered = scan(staged, ["path"], ["line_no"], sums={"seq": F.lit(1).cast("long")})
     fields = F.col("_fields")
     cols = []
     for name in TELEMETRY_NAMES:
@@ -133,10 +131,12 @@ def parse_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         cols.append(typed.alias(name))
     surface = F.when(F.col("_idx_surface").isNotNull(), _field(fields, F.col("_idx_surface")))
     speed = F.when(F.col("_idx_speed").isNotNull(), (_field(fields, F.col("_idx_speed"))).try_cast("bigint"))
-    rows = numbered.select(
-        "path", F.col("seq").cast("long").alias("seq"), *cols,
-        surface.alias("surface"), speed.cast("long").alias("speed"),
+    # The numbering writes its input once. With typed values there, no later step parses a line again.
+    staged = classified.select(
+        "path", "line_no", *cols, surface.alias("surface"), speed.cast("long").alias("speed"), seq_bucket("line_no").alias(BUCKET)
     )
+    numbered = scan(staged, ["path"], ["line_no"], sums={"seq": F.lit(1).cast("long")})
+    rows = numbered.withColumn("seq", F.col("seq").cast("long")).select(*PARSED_COLUMNS)
     return rows, rejected
 
 
